@@ -127,7 +127,8 @@ def drop_cold_start(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """Rows whose user and movie both occur somewhere in ``train``."""
     users = train.select("user_id").distinct()
     items = train.select("movie_id").distinct()
-    return pairs.join(users, "user_id", "left_semi").join(items, "movie_id", "left_semi")
+    kept = pairs.join(users, "user_id", "left_semi").join(items, "movie_id", "left_semi")
+    return kept.select(*pairs.columns)
 
 
 def cold_start_report(test: DataFrame, train: DataFrame) -> DataFrame:
