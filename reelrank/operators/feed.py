@@ -62,7 +62,6 @@ def parse_catalog_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, quarantine
 
 
-_NEWEST_FIRST = [F.desc("received_at"), F.desc("file_name"), F.desc("line_no")]
 
 
 def latest_updates(records: DataFrame) -> DataFrame:
