@@ -36,9 +36,18 @@ def tag_counts(tags: DataFrame) -> DataFrame:
                  F.max("tagged_at").alias("last_tagged_at")))
 
 
-def word_shingles(text, size: int = 5):
-    """Distinct runs of ``size`` consecutive lower-cased words (white-space split)."""
-    words = F.split(F.regexp_replace(F.lower(text), r"^(?U)\s+|(?U)\s+$", ""), r"(?U)\s+")
+def words_of(text):
+    """Lower-cased words of ``text`` split on white space (no empty words)."""
+    trimmed = F.regexp_replace(F.lower(text), r"^(?U)\s+|(?U)\s+$", "")
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"(?U)\s+"))
+
+
+def word_shingles(words, size: int = 5):
+    """Distinct runs of ``size`` consecutive words of a word-array column.
+
+    ``words`` must be a column reference (not an expression): the per-position
+    lambda reads it once per run, so an expression would be re-evaluated per run.
+    """
     n = F.size(words)
     runs = F.transform(F.sequence(F.lit(0), F.greatest(n - size, F.lit(0))),
                        lambda i: F.array_join(F.slice(words, i + 1, size), " "))
@@ -55,7 +64,9 @@ def near_duplicate_overviews(current: DataFrame, threshold: float = 0.8, bands:
     and 1 for identical texts. Only candidates get their exact Jaccard.
     """
     docs = (current.where(F.col("overview").isNotNull())
-            .select("movie_id", word_shingles(F.col("overview"), shingle).alias("sh")))
+            .select("movie_id", words_of(F.col("overview")).alias("words"))
+            .select("movie_id", word_shingles(F.col("words"), shingle).alias("sh"))
+            .checkpoint())  # read by the signature pass and by both sides of the scoring
     n_hash = bands * rows_per_band
     hashes = F.array(*[F.xxhash64(F.lit(seed), F.col("s")) for seed in range(n_hash)])
     per_shingle = docs.select("movie_id", F.explode("sh").alias("s")).select("movie_id", hashes.alias("h"))
@@ -66,15 +77,15 @@ def near_duplicate_overviews(current: DataFrame, threshold: float = 0.8, bands:
                  F.xxhash64(*[F.col(f"m{b * rows_per_band + j}") for j in range(rows_per_band)])
                  .alias("key"))
         for b in range(bands)])
-    buckets = signature.select("movie_id", F.explode(band_keys).alias("bk")).select(
-        "movie_id", "bk.band", "bk.key")
+    buckets = (signature.select("movie_id", F.explode(band_keys).alias("bk"))
+               .select("movie_id", "bk.band", "bk.key")
+               .checkpoint())  # both sides of the band join read it
     pairs = (buckets.alias("a").join(buckets.alias("b"), ["band", "key"])
              .where(F.col("a.movie_id") < F.col("b.movie_id"))
              .select(F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b"))
              .distinct())
-    sets = docs.select("movie_id", "sh")
-    scored = (pairs.join(sets.select(F.col("movie_id").alias("movie_a"), F.col("sh").alias("sa")), "movie_a")
-              .join(sets.select(F.col("movie_id").alias("movie_b"), F.col("sh").alias("sb")), "movie_b")
+    scored = (pairs.join(docs.select(F.col("movie_id").alias("movie_a"), F.col("sh").alias("sa")), "movie_a")
+              .join(docs.select(F.col("movie_id").alias("movie_b"), F.col("sh").alias("sb")), "movie_b")
               .select("movie_a", "movie_b",
                       (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb")))
                       .alias("jaccard")))
