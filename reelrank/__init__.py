@@ -6,4 +6,12 @@ TF-IDF, cosine ranking), catalog and rating ingestion, and rating analytics,
 all expressed as DataFrame jobs that scale with the cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions shipped to Python workers (pandas UDFs, grouped maps) are pickled
+# by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
