@@ -93,6 +93,9 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, exclude: DataFrame | None
     spark = queries.sparkSession
     if k is not None:
         queries = queries.withColumn("k", F.lit(k))
+    # both sides are read twice (sizing, then scoring): materialize them once
+    queries = queries.select("qid", "vec", "k").checkpoint()
+    items = items.select("item_id", "vec").checkpoint()
     n_q = queries.count()
     n_i = items.count()
     if n_q == 0 or n_i == 0:
