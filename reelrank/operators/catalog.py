@@ -81,14 +81,20 @@ def resolve_seed(movies: DataFrame, requests: DataFrame,
         matches = match_titles(movies, requests)
     choices = requests.select("request_id",
                               F.coalesce("choice", F.lit(1)).cast("int").alias("choice_used"))
+    counts = matches.groupBy("request_id").agg(F.count(F.lit(1)).alias("match_count"))
+    # Only the first max(choice) matches of a request can be chosen. A literal
+    # limit lets Spark keep that many rows per request in each task before the
+    # shuffle, so a query matching a third of the catalog is never sorted whole.
+    max_choice = choices.agg(F.max("choice_used")).first()[0] or 0
     numbered = (matches.select("request_id", "movie_id")
                 .withColumn("n", F.row_number().over(
-                    Window.partitionBy("request_id").orderBy("movie_id"))))
-    return (numbered.join(choices, "request_id")
-            .groupBy("request_id", "choice_used")
-            .agg(F.count(F.lit(1)).alias("match_count"),
-                 F.max(F.when(F.col("n") == F.col("choice_used"), F.col("movie_id")))
-                 .alias("seed_movie_id"))
+                    Window.partitionBy("request_id").orderBy("movie_id")))
+                .where(F.col("n") <= F.lit(max(int(max_choice), 0))))
+    chosen = (numbered.join(choices, "request_id")
+              .where(F.col("n") == F.col("choice_used"))
+              .select("request_id", F.col("movie_id").alias("seed_movie_id")))
+    return (counts.join(choices, "request_id")
+            .join(chosen, "request_id", "left")
             .select("request_id", "match_count", "choice_used", "seed_movie_id"))
 
 

@@ -168,8 +168,8 @@ def recommend_from_vectors(user_vectors: DataFrame, item_factors: DataFrame,
 
 def similar_by_cosine(factors: DataFrame, k: int = 10) -> DataFrame:
     """Top-k other ids by cosine of factor vectors (zero vectors left out)."""
-    unit = (factors.where(norm(F.col("vec")) > 0)
-            .select("id", F.transform("vec", lambda x: x.cast("double") / norm(F.col("vec"))).alias("vec")))
+    normed = factors.select("id", "vec", norm(F.col("vec")).alias("len")).where(F.col("len") > 0)
+    unit = normed.select("id", F.transform("vec", lambda x: x.cast("double") / F.col("len")).alias("vec"))
     queries = unit.select(F.col("id").alias("qid"), "vec")
     self_pairs = unit.select(F.col("id").alias("qid"), F.col("id").alias("item_id"))
     return top_k_by_dot(queries, unit.select(F.col("id").alias("item_id"), "vec"), self_pairs, k)

@@ -127,3 +127,14 @@ def test_approx_similar_finds_every_pair_above_threshold(spark, movies):
              if r.score >= 0.5}
     approx = {(r.movie_id, r.neighbor_id): r.score for r in approx_similar_movies(movies).collect()}
     assert approx == exact
+
+
+def test_csv_reader_keeps_quotes_and_na(spark, tmp_path):
+    from reelrank.sources.tables import scan_csv
+    path = tmp_path / "movies.csv"
+    path.write_text('movieId,title,genres\n40,"Say ""Hi"", World (1999)",Comedy|Romance\n'
+                    '80,NA,the a\n70,,Adventure\n', encoding="utf-8")
+    rows = {r.movieId: (r.title, r.genres) for r in scan_csv(spark, str(path)).collect()}
+    assert rows[40] == ('Say "Hi", World (1999)', "Comedy|Romance")
+    assert rows[80][0] == "NA"
+    assert rows[70][0] is None
