@@ -49,17 +49,26 @@ def _cell_top_k(queries: pd.DataFrame, items: pd.DataFrame,
     i_ids = items["item_id"].to_numpy(dtype=np.int64)[order]
     i_vec = np.stack(items["vec"].to_numpy()).astype(np.float64)[order]
     scores = q_vec @ i_vec.T
+    q_pos = {q: n for n, q in enumerate(q_ids)}
+
+    def locate(rows_df):
+        rows = rows_df["qid"].map(q_pos)
+        target = rows_df["excl_item"].to_numpy(dtype=np.int64)
+        cols = np.minimum(np.searchsorted(i_ids, target), len(i_ids) - 1)
+        hit = rows.notna().to_numpy() & (i_ids[cols] == target)
+        return rows.to_numpy()[hit].astype(np.int64), cols[hit], hit
+
+    adds = queries[queries["vec"].isna() & queries["add"].notna()]
+    if not adds.empty:
+        r, c, hit = locate(adds)
+        np.add.at(scores, (r, c), adds["add"].to_numpy(dtype=np.float64)[hit])
     if decimals is not None:
         scores = np.round(scores, decimals)
 
-    excl = queries[queries["vec"].isna()]
+    excl = queries[queries["vec"].isna() & queries["add"].isna()]
     if not excl.empty:
-        q_pos = {q: n for n, q in enumerate(q_ids)}
-        rows = excl["qid"].map(q_pos)
-        cols = np.searchsorted(i_ids, excl["excl_item"].to_numpy(dtype=np.int64))
-        cols = np.minimum(cols, len(i_ids) - 1)
-        hit = rows.notna().to_numpy() & (i_ids[cols] == excl["excl_item"].to_numpy(dtype=np.int64))
-        scores[rows.to_numpy()[hit].astype(np.int64), cols[hit]] = -np.inf
+        r, c, _ = locate(excl)
+        scores[r, c] = -np.inf
 
     out_q, out_i, out_s = [], [], []
     for n in range(len(q_ids)):
@@ -81,14 +90,17 @@ def _cell_top_k(queries: pd.DataFrame, items: pd.DataFrame,
 
 def top_k_by_dot(queries: DataFrame, items: DataFrame, exclude: DataFrame | None = None,
                  k: int | None = None, decimals: int | None = SCORE_DECIMALS,
-                 query_block: int = QUERY_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+                 query_block: int = QUERY_BLOCK, item_block: int = ITEM_BLOCK,
+                 extra: DataFrame | None = None) -> DataFrame:
     """Per query, the top-k items by dot product, ties by item id.
 
     Scores are rounded to ``decimals`` before ranking (None keeps them exact).
 
     ``queries``: qid bigint, vec array, and ``k`` int unless ``k`` is given.
     ``items``: item_id bigint, vec array. ``exclude``: qid, item_id pairs
-    that must not be returned. Returns qid, position, item_id, score.
+    that must not be returned. ``extra``: qid, item_id, add — terms added to
+    those pairs' dot products before ranking (a sparse remainder of the score).
+    Returns qid, position, item_id, score.
     """
     spark = queries.sparkSession
     if k is not None:
@@ -108,14 +120,17 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, exclude: DataFrame | None
     vec_type = T.ArrayType(T.DoubleType())
     q_rows = queries.select(
         "qid", F.col("vec").cast(vec_type).alias("vec"), F.col("k").cast("int").alias("k"),
-        F.lit(None).cast("long").alias("excl_item"), q_block.alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"))
-    if exclude is not None:
-        e_rows = exclude.select(
+        F.lit(None).cast("long").alias("excl_item"), F.lit(None).cast("double").alias("add"),
+        q_block.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"))
+    # pair rows go to the one cell holding their item
+    for pairs, add in ((exclude, None), (extra, "add")):
+        if pairs is None:
+            continue
+        q_rows = q_rows.unionByName(pairs.select(
             "qid", F.lit(None).cast(vec_type).alias("vec"), F.lit(None).cast("int").alias("k"),
-            F.col("item_id").alias("excl_item"), q_block.alias("qb"),
-            F.pmod(F.xxhash64(F.col("item_id")), F.lit(bi)).alias("ib"))
-        q_rows = q_rows.unionByName(e_rows)
+            F.col("item_id").alias("excl_item"),
+            (F.col(add) if add else F.lit(None)).cast("double").alias("add"), q_block.alias("qb"),
+            F.pmod(F.xxhash64(F.col("item_id")), F.lit(bi)).alias("ib")))
     i_rows = items.select(
         "item_id", F.col("vec").cast(vec_type).alias("vec"), i_block.alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"))
