@@ -26,12 +26,25 @@ def movie_rating_stats(clean: DataFrame) -> DataFrame:
 
 
 def user_genre_affinity(clean: DataFrame, genres: DataFrame) -> DataFrame:
-    """Per (user, genre): ratings, mean rating and share of the user's ratings."""
-    totals = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
-    per_genre = (clean.join(genres, "movie_id")
-                 .groupBy("user_id", "genre")
-                 .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")))
-    return (per_genre.join(totals, "user_id")
+    """Per (user, genre): ratings, mean rating and share of the user's ratings.
+
+    One pass over the clean ratings: each rating is joined to its movie's
+    genre list (a few entries per movie) and exploded, its first entry (or a
+    null genre for a movie without genres) marking it for the user's total.
+    The total is then summed over the user's aggregated genre rows — a handful
+    per user — so even a heavy user's ratings are never gathered in one task.
+    """
+    lists = genres.groupBy("movie_id").agg(F.collect_list("genre").alias("gs"))
+    exploded = (clean.select("user_id", "movie_id", "rating")
+                .join(lists, "movie_id", "left")
+                .select("user_id", "rating", F.posexplode_outer("gs").alias("pos", "genre")))
+    per_genre = (exploded.groupBy("user_id", "genre")
+                 .agg(F.count(F.col("genre")).alias("ratings"),
+                      F.avg(F.when(F.col("genre").isNotNull(), F.col("rating"))).alias("mean_rating"),
+                      F.count(F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, 1)).alias("firsts")))
+    total = F.sum("firsts").over(Window.partitionBy("user_id"))
+    return (per_genre.withColumn("total", total)
+            .where(F.col("genre").isNotNull())
             .select("user_id", "genre", "ratings", "mean_rating",
                     (F.col("ratings") / F.col("total")).alias("share")))
 
@@ -71,22 +84,23 @@ def top_movies_per_genre(clean: DataFrame, genres: DataFrame, top: int = 10) ->
     return ranked.select("genre", "position", "movie_id", "ratings", "mean_rating")
 
 
-def user_activity(clean: DataFrame, valid: DataFrame) -> DataFrame:
+def user_activity(valid: DataFrame) -> DataFrame:
     """Per user: clean ratings, mean, first/last rating time, movies re-rated.
 
-    A movie counts as re-rated when the user's valid rows for it differ in
-    rating or rated_at.
+    Computed from the valid rows in one pass: per (user, movie) the current
+    row (max over latest rated_at, loaded_at, rating) and the number of
+    distinct (rating, rated_at) versions; then per user. A movie counts as
+    re-rated when its valid rows differ in rating or rated_at.
     """
-    rerated = (valid.select("user_id", "movie_id", "rating", "rated_at").distinct()
-               .groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("versions"))
-               .where(F.col("versions") > 1)
-               .groupBy("user_id").agg(F.count(F.lit(1)).alias("movies_rerated")))
-    base = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"),
-                                        F.avg("rating").alias("mean_rating"),
-                                        F.min("rated_at").alias("first_rated_at"),
-                                        F.max("rated_at").alias("last_rated_at"))
-    return (base.join(rerated, "user_id", "left")
-            .withColumn("movies_rerated", F.coalesce("movies_rerated", F.lit(0)).cast("long")))
+    per_pair = (valid.groupBy("user_id", "movie_id")
+                .agg(F.max(F.struct("rated_at", "loaded_at", "rating")).alias("best"),
+                     F.countDistinct("rating", "rated_at").alias("versions")))
+    return (per_pair.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("ratings"),
+                 F.avg("best.rating").alias("mean_rating"),
+                 F.min("best.rated_at").alias("first_rated_at"),
+                 F.max("best.rated_at").alias("last_rated_at"),
+                 F.count(F.when(F.col("versions") > 1, 1)).alias("movies_rerated")))
 
 
 def ratings_sparsity(raw: DataFrame, clean: DataFrame, movies: DataFrame) -> DataFrame:

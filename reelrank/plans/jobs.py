@@ -264,7 +264,7 @@ def top_movies_per_genre(spark, base_dir):
 
 def user_activity(spark, base_dir):
     result = rt.ingest(_t(spark, base_dir, "ratings"), _t(spark, base_dir, "movies"))
-    return stats.user_activity(result.clean, result.valid)
+    return stats.user_activity(result.valid)
 
 
 def ratings_sparsity(spark, base_dir):
