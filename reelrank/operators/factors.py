@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.vectors import dot, norm, prefix, usable_vector
-from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.retrieval import top_k_by_dot
 
 STORED_DIMS = 64
@@ -174,6 +173,3 @@ def similar_by_cosine(factors: DataFrame, k: int = 10) -> DataFrame:
     self_pairs = unit.select(F.col("id").alias("qid"), F.col("id").alias("item_id"))
     return top_k_by_dot(queries, unit.select(F.col("id").alias("item_id"), "vec"), self_pairs, k)
 
-
-__all__ = ["usable_factors", "predict", "rmse_of", "rmse_by_split", "best_factor_length",
-           "fold_in_users", "recommend_from_vectors", "similar_by_cosine", "top_k_per_group"]
