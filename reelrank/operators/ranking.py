@@ -19,13 +19,3 @@ def top_k_per_group(scored: DataFrame, group_col: str, k: int | Column,
     limit = F.lit(k) if isinstance(k, int) else k
     return numbered.where(F.col(position_col) <= limit)
 
-
-def smallest_ids(ids: DataFrame, id_col: str, n: int) -> DataFrame:
-    """The ``n`` smallest ids with their rank (1-based): a bounded, sorted list.
-
-    Used to fill result lists with zero-score candidates without pairing every
-    request with every item: a request needing f zero-score items can always
-    find them among the first f + excluded smallest ids.
-    """
-    head = ids.select(id_col).distinct().orderBy(id_col).limit(n)
-    return head.withColumn("id_rank", F.row_number().over(Window.orderBy(id_col)))

@@ -113,3 +113,21 @@ def test_factors_keep_wide_ids(spark):
     model = fit_als(spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double"), rank=2)
     assert sorted(r.id for r in model.users.collect()) == [big + u for u in range(6)]
     assert sorted(r.id for r in model.items.collect()) == [big + i for i in range(5)]
+
+
+def test_sequential_answers_equal_fits_over_growing_prefixes(spark, planted):
+    from reelrank.plans.collaborative import recommend_collaborative_sequential
+    train = split_frames(planted)["train"]
+    movies = spark.createDataFrame([(i, f"even {i}" if i % 2 == 0 else f"odd {i}", None) for i in range(40)],
+                                   "movie_id bigint, title string, genres string")
+    rows = [(1, "even 1", 5, None), (2, "odd 3", 4, None), (3, "", 5, None)]
+    requests = spark.createDataFrame(rows, "request_id bigint, query string, k int, choice int")
+    got = sorted(tuple(r) for r in recommend_collaborative_sequential(
+        movies, train, requests, rank=2, reg_param=0.05, max_iter=5).collect())
+    want = []
+    for upto in (1, 2):
+        prefix = requests.where(f"request_id <= {upto}")
+        recs = recommend_collaborative(movies, train, prefix, rank=2, reg_param=0.05, max_iter=5).recommendations
+        want += [tuple(r) for r in recs.where(f"request_id = {upto}").collect()]
+    assert got == sorted(want)
+    assert {r[0] for r in got} == {1, 2}

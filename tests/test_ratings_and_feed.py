@@ -144,3 +144,11 @@ def test_upsert_is_idempotent_and_history_ends_at_upsert(spark, feed_lines):
     assert current == {r.movie_id: (r.title, r.genres) for r in once.collect()}
     versions = sorted((r.version, r.genres) for r in history.where("movie_id = 1").collect())
     assert versions == [(0, "Drama"), (1, "Drama|Thriller")]
+
+
+def test_distinct_raters_estimate_within_five_percent(spark, small):
+    from reelrank.plans import jobs
+    exact = {r.genre: r.raters for r in jobs.genre_stats(spark, small).collect()}
+    approx = {r.genre: r.raters_estimate for r in jobs.approx_distinct_raters_per_genre(spark, small).collect()}
+    assert set(approx) == {g for g, n in exact.items() if n > 0}
+    assert all(abs(approx[g] - exact[g]) <= 0.05 * exact[g] for g in approx)
