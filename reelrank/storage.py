@@ -36,11 +36,23 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(found)
 
 
-def write_table(df: DataFrame, table_dir: str) -> DataFrame:
-    """Write ``df`` as the next version of the table and return it read back."""
+def latest_version(spark: SparkSession, table_dir: str) -> int | None:
+    versions = _versions(spark, table_dir)
+    return versions[-1] if versions else None
+
+
+def write_table(df: DataFrame, table_dir: str, version: int | None = None) -> DataFrame:
+    """Write ``df`` as a new version of the table and return it read back.
+
+    Without ``version`` the next number is used; an explicit version that is
+    already committed is left as it is (the write is skipped).
+    """
     spark = df.sparkSession
     versions = _versions(spark, table_dir)
-    path = f"{table_dir.rstrip('/')}/v={versions[-1] + 1 if versions else 0}"
+    if version is not None and version in versions:
+        return spark.read.parquet(f"{table_dir.rstrip('/')}/v={version}")
+    number = version if version is not None else (versions[-1] + 1 if versions else 0)
+    path = f"{table_dir.rstrip('/')}/v={number}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -85,9 +97,17 @@ def append_part(df: DataFrame, table_dir: str, part: str) -> None:
         f"{table_dir.rstrip('/')}/part={part}.{uuid.uuid4().hex}")
 
 
-def read_parts(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All committed parts of an append-only table (one attempt per part)."""
-    paths = sorted(_committed_parts(spark, table_dir).values())
+def committed_part_names(spark: SparkSession, table_dir: str) -> list[str]:
+    return sorted(_committed_parts(spark, table_dir))
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema, keep=None) -> DataFrame:
+    """All committed parts of an append-only table (one attempt per part).
+
+    ``keep``: optional predicate on the part name selecting which parts to read.
+    """
+    parts = _committed_parts(spark, table_dir)
+    paths = sorted(path for name, path in parts.items() if keep is None or keep(name))
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

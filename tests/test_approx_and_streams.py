@@ -83,10 +83,11 @@ def rating_rows():
     return sorted(rows, key=lambda r: r[4])
 
 
-def test_stream_ingest_survives_restart(spark, rating_rows):
+@pytest.mark.parametrize("compact_every", [10, 2])
+def test_stream_ingest_survives_restart(spark, rating_rows, compact_every):
     movies = spark.createDataFrame([(m, f"m{m}", None) for m in range(1, 11)], "movie_id bigint, title string, genres string")
     n = len(rating_rows)
-    chunks = [range(0, 100), range(100, 250), range(250, n)]
+    chunks = [range(0, 100), range(100, 250), range(250, 330), range(330, n)]
     folder = f"{shared_dir(spark)}/test-stream-{uuid.uuid4().hex}"
     landing = f"{folder}/landing"
     ckpt, clean_dir, q_dir = f"{folder}/ckpt", f"{folder}/clean", f"{folder}/quarantine"
@@ -95,7 +96,7 @@ def test_stream_ingest_survives_restart(spark, rating_rows):
             .write.parquet(f"{landing}/part{step}")
         # a new run each time: the stream restarts from its checkpoint
         stream = landing_stream(spark, f"{landing}/part*", "ratings")
-        sj.ingest_ratings_stream(stream, movies, clean_dir, q_dir, ckpt)
+        sj.ingest_ratings_stream(stream, movies, clean_dir, q_dir, ckpt, compact_every=compact_every)
     batch = spark.createDataFrame(rating_rows, SCHEMAS["ratings"])
     batch = batch.select([F.col(c).cast("timestamp") if c.endswith("_at") else F.col(c) for c in batch.columns])
     expected = rt.ingest(batch, movies)
