@@ -138,7 +138,11 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, exclude: DataFrame | None
     cells = (q_rows.groupBy("qb", "ib")
              .cogroup(i_rows.groupBy("qb", "ib"))
              .applyInPandas(lambda q, i: _cell_top_k(q, i, decimals), _CELL_OUT))
-    limits = queries.select("qid", F.col("k").cast("int").alias("k"))
-    ranked = top_k_per_group(cells.join(limits, "qid"), "qid", F.col("k"),
-                             [F.desc("score"), F.asc("item_id")])
+    order = [F.desc("score"), F.asc("item_id")]
+    if k is not None:
+        # a literal limit lets Spark cut each group before the final shuffle
+        ranked = top_k_per_group(cells, "qid", int(k), order)
+    else:
+        limits = queries.select("qid", F.col("k").cast("int").alias("k"))
+        ranked = top_k_per_group(cells.join(limits, "qid"), "qid", F.col("k"), order)
     return ranked.select("qid", "position", "item_id", "score")
