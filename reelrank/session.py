@@ -24,13 +24,37 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle sizing for a job reading ``input_bytes`` on ``cores`` task slots.
+
+    Starts with enough shuffle partitions that each holds about
+    ``target_partition_bytes`` of the input (and at least three per core), and
+    lets adaptive execution coalesce small ones and split skewed ones (a hot
+    movie or user) at run time.
+    """
+    partitions = max(3 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 << 20)),
+    }
+
+
 def build_session(app_name: str = "reelrank", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package's defaults applied."""
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None,
+                  cores: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the package's defaults applied.
+
+    With ``input_bytes`` and ``cores`` the shuffle sizing of ``scale_conf`` is
+    applied too; explicit ``conf`` entries win.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sizing = scale_conf(input_bytes, cores) if input_bytes and cores else {}
+    for key, value in {**DEFAULT_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
