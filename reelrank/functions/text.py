@@ -8,8 +8,6 @@ column that needs it, after filters and projections have narrowed the rows.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,14 +57,10 @@ def terms(text: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
     return remove_stop_words(tokenize(text), stop_words)
 
 
-def _nfc(value):
-    return None if value is None else unicodedata.normalize("NFC", value)
-
-
 @pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC composition (composed and decomposed accents compare equal)."""
-    return text.map(_nfc, na_action="ignore")
+    return text.str.normalize("NFC")
 
 
 def squeeze_spaces(text: Column) -> Column:
@@ -78,8 +72,3 @@ def normal_form(text: Column) -> Column:
     """NFC, lower-cased, trimmed, inner white space collapsed; empty as null."""
     out = squeeze_spaces(F.lower(nfc(text)))
     return F.when(out != "", out)
-
-
-def literal_contains(haystack: Column, needle: Column) -> Column:
-    """Case-insensitive literal substring test; null text never matches."""
-    return F.lower(haystack).contains(F.lower(needle))

@@ -140,7 +140,7 @@ def title_duplicates(movies: DataFrame) -> DataFrame:
 
 
 _WS_EDGES = r"^(?U)\s+|(?U)\s+$"
-_YEAR_AT_END = r"^(.*)\(([0-9]{4})(-[0-9]{4})?\)$"
+_YEAR_AT_END = r"(?s)^(.*)\(([0-9]{4})(-[0-9]{4})?\)\z"
 
 
 def movie_release_years(movies: DataFrame) -> DataFrame:

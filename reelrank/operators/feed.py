@@ -1,10 +1,10 @@
 """Catalog feed: parse raw CSV lines, merge updates, keep history.
 
 Feed files arrive as raw lines (one RFC 4180 record per line). Parsing is
-done with column expressions: a line is well quoted when it matches the
-grammar of comma-separated fields, each either quoted (quotes doubled inside)
-or free of quotes and commas; fields are then extracted with one regular
-expression and unquoted. No per-line Python runs.
+done with column expressions: one regular expression extracts the fields, each
+either quoted (quotes doubled inside) or free of quotes and commas, and a line
+is well quoted when those fields, joined by commas, are the whole line. No
+per-line Python runs.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
-_WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*$"
-_FIELDS = rf'(?:^|,)("(?:[^"]|"")*"|[^",]*)'
+# One field and the comma after it (the line gets a comma at its end), so an
+# empty field is still a match. Possessive runs keep long quoted fields off
+# the regex engine's stack.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 _INTEGER = r"^[+-]?[0-9]+$"
 _BOM = "﻿"
 HEADER = "movieId,title,genres"
@@ -23,9 +24,10 @@ PARSED_COLUMNS = ["file_name", "line_no", "received_at", "movie_id", "title", "g
 
 
 def _unquote(field):
-    inner = F.regexp_replace(F.expr(f"substring({field}, 2, length({field}) - 2)"), '""', '"')
-    value = F.when(F.col(field).startswith('"'), inner).otherwise(F.col(field))
-    return F.when(F.col(field) != "", value)
+    """The field's text without its quotes; null if empty or missing."""
+    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    value = F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(value != "", value)
 
 
 def check_lines(feed: DataFrame) -> DataFrame:
@@ -38,19 +40,22 @@ def check_lines(feed: DataFrame) -> DataFrame:
     line = F.col("line")
     body = F.when(line.startswith(_BOM), F.expr("substring(line, 2)")).otherwise(line)
     records = feed.where((line != "") & (body != HEADER))
-    fields = F.regexp_extract_all(line, F.lit(_FIELDS), 1)
-    parsed = records.withColumn("f", F.when(line.rlike(_WELL_QUOTED), fields))
-    id_text = F.trim(F.col("f")[0])
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    # characters outside every field (a stray or open quote) are missing from the joined fields
+    parsed = (records.withColumn("f", fields)
+              .withColumn("f", F.when(F.array_join("f", ",") == line, F.col("f"))))
+    id_text = F.trim(_unquote(F.get("f", F.lit(0))))
     movie_id = F.when(id_text.rlike(_INTEGER), id_text.try_cast("long"))
     reason = (F.when(F.col("f").isNull(), "bad_quote")
               .when(F.size("f") != 3, "field_count")
               .when(movie_id.isNull(), "bad_id"))
     out = parsed.select("file_name", "line_no", "line", "received_at", reason.alias("reason"),
                         movie_id.alias("movie_id"),
-                        F.col("f")[1].alias("t_raw"), F.col("f")[2].alias("g_raw"))
+                        _unquote(F.get("f", F.lit(1))).alias("title"),
+                        _unquote(F.get("f", F.lit(2))).alias("genres"))
     return out.select("file_name", "line_no", "line", "received_at", "reason",
                       F.when(F.col("reason").isNull(), F.col("movie_id")).alias("movie_id"),
-                      _unquote("t_raw").alias("title"), _unquote("g_raw").alias("genres"))
+                      "title", "genres")
 
 
 def parse_catalog_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,8 +67,6 @@ def parse_catalog_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, quarantine
 
 
-
-
 def latest_updates(records: DataFrame) -> DataFrame:
     """The winning record per movie_id: latest received_at, file_name, line_no."""
     best = F.max(F.struct("received_at", "file_name", "line_no", "title", "genres")).alias("b")

@@ -24,8 +24,11 @@ from pyspark.sql import types as T
 
 from reelrank.operators.ranking import top_k_per_group
 
-QUERY_BLOCK = 1024
+# A block travels as one packed row. Each item block is sent once to every
+# query block, so large query blocks keep the copies of the item table few.
+QUERY_BLOCK = 16384
 ITEM_BLOCK = 4096
+SCORED_AT_ONCE = 512  # query rows per matrix product; bounds a cell's score matrix
 SCORE_DECIMALS = 6
 
 _CELL_OUT = T.StructType([
@@ -35,78 +38,95 @@ _CELL_OUT = T.StructType([
 ])
 
 
+def _empty_cell() -> pd.DataFrame:
+    return pd.DataFrame({"qid": pd.Series([], dtype="int64"),
+                         "item_id": pd.Series([], dtype="int64"),
+                         "score": pd.Series([], dtype="float64")})
+
+
 def _cell_top_k(queries: pd.DataFrame, items: pd.DataFrame,
                 decimals: int | None = SCORE_DECIMALS) -> pd.DataFrame:
-    vec_rows = queries[queries["vec"].notna()]
-    if vec_rows.empty or items.empty:
-        return pd.DataFrame({"qid": pd.Series([], dtype="int64"),
-                             "item_id": pd.Series([], dtype="int64"),
-                             "score": pd.Series([], dtype="float64")})
-    q_ids = vec_rows["qid"].to_numpy(dtype=np.int64)
-    q_k = vec_rows["k"].to_numpy(dtype=np.int64)
-    q_vec = np.stack(vec_rows["vec"].to_numpy()).astype(np.float64)
-    order = np.argsort(items["item_id"].to_numpy(dtype=np.int64), kind="stable")
-    i_ids = items["item_id"].to_numpy(dtype=np.int64)[order]
-    i_vec = np.stack(items["vec"].to_numpy()).astype(np.float64)[order]
-    scores = q_vec @ i_vec.T
-    q_pos = {q: n for n, q in enumerate(q_ids)}
-
-    def locate(rows_df):
-        rows = rows_df["qid"].map(q_pos)
-        target = rows_df["excl_item"].to_numpy(dtype=np.int64)
-        cols = np.minimum(np.searchsorted(i_ids, target), len(i_ids) - 1)
-        hit = rows.notna().to_numpy() & (i_ids[cols] == target)
-        return rows.to_numpy()[hit].astype(np.int64), cols[hit], hit
-
-    adds = queries[queries["vec"].isna() & queries["add"].notna()]
-    if not adds.empty:
-        r, c, hit = locate(adds)
-        np.add.at(scores, (r, c), adds["add"].to_numpy(dtype=np.float64)[hit])
-    if decimals is not None:
-        scores = np.round(scores, decimals)
-
-    excl = queries[queries["vec"].isna() & queries["add"].isna()]
-    if not excl.empty:
-        r, c, _ = locate(excl)
-        scores[r, c] = -np.inf
+    """Top k of one cell: a packed query block, a packed item block, exclusion pairs."""
+    packed = queries[queries["ids"].notna()]
+    if packed.empty or items.empty:
+        return _empty_cell()
+    q_ids = np.asarray(packed["ids"].iloc[0], dtype=np.int64)
+    q_k = np.asarray(packed["ks"].iloc[0], dtype=np.int64)
+    q_vec = np.asarray(packed["flat"].iloc[0], dtype=np.float64).reshape(len(q_ids), -1)
+    i_ids = np.asarray(items["ids"].iloc[0], dtype=np.int64)
+    i_vec = np.asarray(items["flat"].iloc[0], dtype=np.float64).reshape(len(i_ids), -1)
+    order = np.argsort(i_ids, kind="stable")
+    i_ids, i_vec = i_ids[order], i_vec[order]
+
+    pairs = queries[queries["ids"].isna()]
+    by_qid = np.argsort(q_ids, kind="stable")
+    ex_q = pairs["qid"].to_numpy(dtype=np.int64)
+    ex_i = pairs["excl_item"].to_numpy(dtype=np.int64)
+    at_q = np.minimum(np.searchsorted(q_ids[by_qid], ex_q), len(q_ids) - 1)
+    at_i = np.minimum(np.searchsorted(i_ids, ex_i), len(i_ids) - 1)
+    hit = (q_ids[by_qid][at_q] == ex_q) & (i_ids[at_i] == ex_i)
+    ex_row, ex_col = by_qid[at_q[hit]], at_i[hit]
+    in_order = np.argsort(ex_row, kind="stable")
+    ex_row, ex_col = ex_row[in_order], ex_col[in_order]
 
     out_q, out_i, out_s = [], [], []
-    for n in range(len(q_ids)):
-        row = scores[n]
-        keep = np.isfinite(row)
-        k = int(min(q_k[n], keep.sum()))
-        if k <= 0:
-            continue
-        # items are sorted by id, so a stable sort on -score breaks ties by id
-        idx = np.argsort(-row, kind="stable")[:k]
-        out_q.append(np.full(k, q_ids[n]))
-        out_i.append(i_ids[idx])
-        out_s.append(row[idx])
+    for first in range(0, len(q_ids), SCORED_AT_ONCE):
+        last = min(first + SCORED_AT_ONCE, len(q_ids))
+        scores = q_vec[first:last] @ i_vec.T
+        if decimals is not None:
+            scores = np.round(scores, decimals)
+        a, b = np.searchsorted(ex_row, [first, last])
+        scores[ex_row[a:b] - first, ex_col[a:b]] = -np.inf
+        for n in range(last - first):
+            row = scores[n]
+            k = int(min(q_k[first + n], np.isfinite(row).sum()))
+            if k <= 0:
+                continue
+            # items are sorted by id, so a stable sort on -score breaks ties by id
+            best = np.argsort(-row, kind="stable")[:k]
+            out_q.append(np.full(k, q_ids[first + n]))
+            out_i.append(i_ids[best])
+            out_s.append(row[best])
     if not out_q:
-        return _cell_top_k(queries.iloc[0:0], items.iloc[0:0], decimals)
+        return _empty_cell()
     return pd.DataFrame({"qid": np.concatenate(out_q), "item_id": np.concatenate(out_i),
                          "score": np.concatenate(out_s)})
 
 
+def _block(id_col: str, blocks: int):
+    """Block of an id, an int: both sides of a cell must hash the same type."""
+    return F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(blocks)).cast("int")
+
+
+def _every_block(blocks: int):
+    return F.explode(F.sequence(F.lit(0).cast("int"), F.lit(blocks - 1).cast("int")))
+
+
+def _pack(rows: DataFrame, id_col: str, block_col: str, blocks: int, *more: str) -> DataFrame:
+    """One row per block: its ids, its vectors end to end, and further columns as arrays."""
+    row = F.struct(F.col(id_col).cast("long").alias("id"),
+                   F.col("vec").cast(T.ArrayType(T.DoubleType())).alias("vec"), *more)
+    return (rows.groupBy(_block(id_col, blocks).alias(block_col)).agg(F.collect_list(row).alias("rows"))
+            .select(block_col, F.col("rows.id").alias("ids"), F.flatten("rows.vec").alias("flat"),
+                    *[F.col(f"rows.{name}").alias(f"{name}s") for name in more]))
+
+
 def top_k_by_dot(queries: DataFrame, items: DataFrame, exclude: DataFrame | None = None,
                  k: int | None = None, decimals: int | None = SCORE_DECIMALS,
-                 query_block: int = QUERY_BLOCK, item_block: int = ITEM_BLOCK,
-                 extra: DataFrame | None = None) -> DataFrame:
+                 query_block: int = QUERY_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
     """Per query, the top-k items by dot product, ties by item id.
 
     Scores are rounded to ``decimals`` before ranking (None keeps them exact).
 
     ``queries``: qid bigint, vec array, and ``k`` int unless ``k`` is given.
     ``items``: item_id bigint, vec array. ``exclude``: qid, item_id pairs
-    that must not be returned. ``extra``: qid, item_id, add — terms added to
-    those pairs' dot products before ranking (a sparse remainder of the score).
-    Returns qid, position, item_id, score.
+    that must not be returned. Returns qid, position, item_id, score.
     """
     spark = queries.sparkSession
     if k is not None:
         queries = queries.withColumn("k", F.lit(k))
     # both sides are read twice (sizing, then scoring): materialize them once
-    queries = queries.select("qid", "vec", "k").checkpoint()
+    queries = queries.select("qid", "vec", F.col("k").cast("int").alias("k")).checkpoint()
     items = items.select("item_id", "vec").checkpoint()
     n_q = queries.count()
     n_i = items.count()
@@ -114,26 +134,17 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, exclude: DataFrame | None
         return spark.createDataFrame([], "qid bigint, position int, item_id bigint, score double")
     bq = max(1, math.ceil(n_q / query_block))
     bi = max(1, math.ceil(n_i / item_block))
-    q_block = F.pmod(F.xxhash64("qid"), F.lit(bq))
-    i_block = F.pmod(F.xxhash64("item_id"), F.lit(bi))
-
-    vec_type = T.ArrayType(T.DoubleType())
-    q_rows = queries.select(
-        "qid", F.col("vec").cast(vec_type).alias("vec"), F.col("k").cast("int").alias("k"),
-        F.lit(None).cast("long").alias("excl_item"), F.lit(None).cast("double").alias("add"),
-        q_block.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"))
-    # pair rows go to the one cell holding their item
-    for pairs, add in ((exclude, None), (extra, "add")):
-        if pairs is None:
-            continue
-        q_rows = q_rows.unionByName(pairs.select(
-            "qid", F.lit(None).cast(vec_type).alias("vec"), F.lit(None).cast("int").alias("k"),
-            F.col("item_id").alias("excl_item"),
-            (F.col(add) if add else F.lit(None)).cast("double").alias("add"), q_block.alias("qb"),
-            F.pmod(F.xxhash64(F.col("item_id")), F.lit(bi)).alias("ib")))
-    i_rows = items.select(
-        "item_id", F.col("vec").cast(vec_type).alias("vec"), i_block.alias("ib"),
-        F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"))
+
+    no_pair = [F.lit(None).cast("long").alias("qid"), F.lit(None).cast("long").alias("excl_item")]
+    q_rows = _pack(queries, "qid", "qb", bq, "k").select(
+        "qb", _every_block(bi).alias("ib"), "ids", "flat", "ks", *no_pair)
+    if exclude is not None:  # a pair goes to the one cell that holds its item
+        q_rows = q_rows.unionByName(exclude.select(
+            _block("qid", bq).alias("qb"), _block("item_id", bi).alias("ib"),
+            F.col("qid").cast("long").alias("qid"), F.col("item_id").cast("long").alias("excl_item")),
+            allowMissingColumns=True)
+    i_rows = _pack(items, "item_id", "ib", bi).select(
+        _every_block(bq).alias("qb"), "ib", "ids", "flat")
 
     cells = (q_rows.groupBy("qb", "ib")
              .cogroup(i_rows.groupBy("qb", "ib"))
@@ -143,6 +154,5 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, exclude: DataFrame | None
         # a literal limit lets Spark cut each group before the final shuffle
         ranked = top_k_per_group(cells, "qid", int(k), order)
     else:
-        limits = queries.select("qid", F.col("k").cast("int").alias("k"))
-        ranked = top_k_per_group(cells.join(limits, "qid"), "qid", F.col("k"), order)
+        ranked = top_k_per_group(cells.join(queries.select("qid", "k"), "qid"), "qid", F.col("k"), order)
     return ranked.select("qid", "position", "item_id", "score")

@@ -28,14 +28,11 @@ def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 <
     """Shuffle sizing for a job reading ``input_bytes`` on ``cores`` task slots.
 
     Starts with enough shuffle partitions that each holds about
-    ``target_partition_bytes`` of the input (at least three per core, at most
-    100,000), and
-    lets adaptive execution coalesce small ones and split skewed ones (a hot
+    ``target_partition_bytes`` of the input (at least three per core), and lets
+    adaptive execution coalesce small ones and split skewed ones (a hot
     movie or user) at run time.
     """
-    # capped: mappers × reducers shuffle blocks grow quadratically, and shuffles
-    # carry projected, pre-aggregated rows, far less than the raw input
-    partitions = min(max(3 * cores, -(-input_bytes // target_partition_bytes)), 100_000)
+    partitions = max(3 * cores, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),

@@ -97,10 +97,6 @@ def append_part(df: DataFrame, table_dir: str, part: str) -> None:
         f"{table_dir.rstrip('/')}/part={part}.{uuid.uuid4().hex}")
 
 
-def committed_part_names(spark: SparkSession, table_dir: str) -> list[str]:
-    return sorted(_committed_parts(spark, table_dir))
-
-
 def read_parts(spark: SparkSession, table_dir: str, schema, keep=None) -> DataFrame:
     """All committed parts of an append-only table (one attempt per part).
 
@@ -111,8 +107,3 @@ def read_parts(spark: SparkSession, table_dir: str, schema, keep=None) -> DataFr
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _fs(spark, path)
-    return bool(fs.exists(jpath))

@@ -20,7 +20,16 @@ def brute_top_k(q, items, excl, k, decimals=6):
     return out
 
 
-def test_blocked_top_k_matches_brute_force(spark):
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_blocked_top_k_matches_brute_force(spark, coalesce):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        check_blocked_top_k(spark)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def check_blocked_top_k(spark):
     rng = np.random.default_rng(7)
     q = {int(i): rng.integers(-2, 3, size=4).astype(float) for i in range(37)}   # small ints: many ties
     items = {int(i) * 3: rng.integers(-2, 3, size=4).astype(float) for i in range(53)}
@@ -131,3 +140,18 @@ def test_sequential_answers_equal_fits_over_growing_prefixes(spark, planted):
         want += [tuple(r) for r in recs.where(f"request_id = {upto}").collect()]
     assert got == sorted(want)
     assert {r[0] for r in got} == {1, 2}
+
+
+def test_factors_do_not_depend_on_parallelism(spark):
+    rng = np.random.default_rng(11)
+    rows = sorted({(int(u), int(m)) for u, m in zip(rng.integers(0, 40, 400), rng.integers(0, 30, 400))})
+    ratings = spark.createDataFrame([(u + 2 ** 40, m, float((u * m) % 5 + 1)) for u, m in rows],
+                                    "user_id bigint, movie_id bigint, rating double")
+    fits = []
+    for partitions in ("2", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        model = fit_als(ratings.repartition(int(partitions)), rank=4, max_iter=3)
+        fits.append({r.id: np.array(r.vec) for r in model.users.collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert fits[0].keys() == fits[1].keys()
+    assert max(np.abs(fits[0][u] - fits[1][u]).max() for u in fits[0]) < 1e-3

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import feed, ratings as rt, stats
+from reelrank.operators.catalog import movie_release_years
+from reelrank.operators.feed import check_lines
 
 T0 = dt.datetime(2024, 1, 1)
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, loaded_at timestamp"
@@ -152,3 +154,33 @@ def test_distinct_raters_estimate_within_five_percent(spark, small):
     approx = {r.genre: r.raters_estimate for r in jobs.approx_distinct_raters_per_genre(spark, small).collect()}
     assert set(approx) == {g for g, n in exact.items() if n > 0}
     assert all(abs(approx[g] - exact[g]) <= 0.05 * exact[g] for g in approx)
+
+
+def test_feed_fields_follow_the_quoting_rules(spark):
+    long_title = "x" * 100_000
+    lines = [  # made-up feed lines with the expected (reason, movie_id, title, genres)
+        (',Brivo Glass (2016),Drama', ("bad_id", None)),
+        ('"7",Title,Drama', (None, 7, "Title", "Drama")),
+        ('8,"",Drama', (None, 8, None, "Drama")),
+        ('9,"a ""b"", c",', (None, 9, 'a "b", c', None)),
+        (f'10,"{long_title}",Drama', (None, 10, long_title, "Drama")),
+        ('11,"open,Drama', ("bad_quote", None)),
+        ('12,a"b,Drama', ("bad_quote", None)),
+        ('13', ("field_count", None)),
+        ("," * 20_000, ("field_count", None)),
+        ("", None), ("movieId,title,genres", None), ("\ufeffmovieId,title,genres", None)]
+    feed = spark.createDataFrame([("f", n, line) for n, (line, _) in enumerate(lines)],
+                                 "file_name string, line_no int, line string").withColumn(
+        "received_at", F.current_timestamp())
+    got = {r.line_no: r for r in check_lines(feed).collect()}
+    for n, (_, want) in enumerate(lines):
+        if want is None:
+            assert n not in got
+        else:
+            row = (got[n].reason, got[n].movie_id, got[n].title, got[n].genres)
+            assert row[:len(want)] == want
+
+
+def test_release_year_of_a_title_with_a_line_break(spark):
+    df = spark.createDataFrame([(1, "Two\nLines (1999) ")], "movie_id bigint, title string")
+    assert [tuple(r) for r in movie_release_years(df).collect()] == [(1, "Two\nLines", 1999)]
