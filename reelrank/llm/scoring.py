@@ -84,7 +84,7 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 
 def _bits_of(hashes: np.ndarray, level: int, bits: np.ndarray | int) -> Iterator[np.ndarray]:
     """The bits, within their segment, that an n-gram sets for one level of its count."""
-    h = mix(hashes + np.uint64(level) * np.uint64(0xA0761D6478BD642F))
+    h = mix(hashes + np.uint64(level * 0xA0761D6478BD642F % 2 ** 64))
     step = (h >> np.uint64(32)) | np.uint64(1)
     for k in range(PROBES):
         yield ((h + np.uint64(k) * step) & np.uint64(0xFFFFFFFF)) * np.asarray(bits, np.uint64) >> np.uint64(32)
