@@ -164,14 +164,15 @@ def learn_counts(texts: DataFrame) -> LanguageModel:
             break
         least = r["size"]
     in_head = F.col("count") >= 2 ** min(least, 62)
-    head = words.where(in_head).toPandas().sort_values("word")
-    order = np.argsort(head["word"].to_numpy(np.int64).view(np.uint64))
+    head = words.where(in_head).toArrow()
+    head_words, head_counts = head.column("word").to_numpy().view(np.uint64), head.column("count").to_numpy()
+    order = np.argsort(head_words)
     parts = {r.segment: bytes(r.bits) for r in built.select("segment", "bits").toLocalIterator()}
     bits = [parts.get(k, bytes(8)) for k in range(segments)]
     return LanguageModel(CountFilter(
         np.frombuffer(b"".join(bits), np.uint8), np.concatenate(([0], np.cumsum([len(b) for b in bits]))),
         sum(r.tokens for r in by_size), sum(r.words for r in by_size),
-        head["word"].to_numpy(np.int64).view(np.uint64)[order], head["count"].to_numpy(np.int64)[order]),
+        head_words[order], head_counts[order]),
         words.where(~in_head))
 
 
