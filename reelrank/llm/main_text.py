@@ -36,6 +36,7 @@ LABELLED = """
 35 0.1 11 0.0 2 1.0 0 0 1 | 2 1.0 35 0.1 2 1.0 0 0 0 | 2 0.0 1 1.0 3 1.0 0 0 0 | 5 0.0 2 1.0 2 1.0 0 0 0
 4 0.0 4 1.0 0 0.0 0 0 0 | 6 0.5 3 1.0 0 0.0 0 0 0 | 50 0.0 0 0.0 60 0.0 0 0 1 | 70 0.0 50 0.0 0 0.0 0 0 1
 20 0.7 5 0.9 15 0.8 0 0 0 | 15 0.8 20 0.7 3 0.5 0 0 0 | 40 0.0 6 0.0 2 1.0 1 0 0 | 65 0.0 3 0.0 50 0.0 1 0 0
+4 0.0 2 0.5 55 0.0 0 0 1 | 3 0.0 3 1.0 40 0.0 0 0 1 | 2 0.0 30 0.0 45 0.0 0 0 1 | 4 0.0 1 1.0 20 0.0 0 0 1
 2 0.0 0 0.0 2 0.0 0 1 1 | 90 0.2 30 0.0 40 0.0 0 1 1 | 8 0.0 12 1.0 8 0.0 0 1 1 | 8 0.0 90 0.0 5 1.0 0 1 1
 """
 

@@ -31,6 +31,9 @@ ADDED = ("secret", "name", "national_id")
 BEFORE = 40  # characters before a span that its context labeler reads
 LABELERS = 3
 PROPERTIES = 3
+# P(against), P(none) and P(for) of each labeler for a harmless span, before anything is learned, and
+# in reverse for personal data. Words that name what follows say more than its form.
+STARTS = ((0.5, 0.3, 0.2), (0.5, 0.3, 0.2), (0.65, 0.3, 0.05))
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -152,23 +155,24 @@ def _digits(codes: np.ndarray) -> np.ndarray:
     return codes[:, None] // 3 ** np.arange(n - 1, -1, -1) % 3
 
 
-def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+def estimate(votes: np.ndarray, counts: np.ndarray, starts=STARTS, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation: each row's probability, and P(vote | truth) of each labeler.
 
     ``votes``: rows of 0 (against), 1 (none) or 2 (for); ``counts``: how often each row occurs.
     It starts from labelers that are right more often than not.
     """
-    table = np.tile([[0.5, 0.3, 0.2], [0.2, 0.3, 0.5]], (votes.shape[1], 1, 1))  # labeler, truth, vote
+    start = np.array([[s, s[::-1]] for s in starts])  # labeler, truth, vote
+    table = start.copy()
     prior, lanes = 0.5, np.arange(votes.shape[1])
     for _ in range(rounds):
         log_odds = np.log(prior / (1 - prior)) + np.log(table[lanes, 1, votes] / table[lanes, 0, votes]).sum(axis=1)
         chance = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
-        prior = float(np.clip((chance * counts).sum() / counts.sum(), 0.05, 0.95))
+        prior = float(np.clip((chance * counts).sum() / counts.sum(), 0.2, 0.8))
         for truth, weight in enumerate((counts * (1 - chance), counts * chance)):
             for vote in range(3):
-                # two made-up votes of each kind, in the proportions of the start, steady rare cases
-                start = (0.5, 0.3, 0.2)[vote if truth == 0 else 2 - vote]
-                table[:, truth, vote] = (weight @ (votes == vote) + 6 * start) / (weight.sum() + 6)
+                # halfway to the start, as labelers err together more often than independent ones would
+                seen = weight @ (votes == vote) / max(weight.sum(), 1e-9)
+                table[:, truth, vote] = (seen + start[:, truth, vote]) / 2
     return chance, table
 
 

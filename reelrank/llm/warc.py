@@ -2,8 +2,8 @@
 
 A capture is a transaction of three records: the request, the response (or a revisit
 record if its payload is stored elsewhere) and metadata. The request and the metadata name
-the response in WARC-Concurrent-To. Reading parses all records of all files and joins the
-three through that field into one nested row.
+the response in WARC-Concurrent-To. Reading parses all records of all files once and
+brings the three together by that field as one nested row.
 
 A WARC record is text here, as payloads are HTML in UTF-8, and each ends in two line
 breaks. So Spark's text writer, with those as its line separator, writes valid archives on
@@ -151,14 +151,19 @@ def read_captures(spark: SparkSession, path: str, with_payload: bool = True) ->
     """
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_read_task(with_payload), RECORDS)
 
-    def side(kind: str) -> DataFrame:
-        return records.where(F.col("type") == kind).select(
-            F.col("concurrent_to").alias("capture"), F.struct("record_id", "fields").alias(kind))
-
-    responses = records.where(F.col("type").isin("response", "revisit")).select(
-        F.col("record_id").alias("capture"), "url", "date",
-        F.struct("record_id", "type", "payload", "payload_bytes", "payload_digest", "refers_to").alias("response"))
-    return responses.join(side("request"), "capture", "left").join(side("metadata"), "capture", "left").drop("capture")
+    # a record belongs to the response that it names, a response to itself; at most one of each kind meets
+    def one(kind: Column, *fields: str) -> Column:
+        return F.first(F.when(kind, F.struct(*fields)), ignorenulls=True)
+
+    answer = F.col("type").isin("response", "revisit")
+    return (records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture"))
+            .agg(one(answer, "record_id", "type", "url", "date", "payload", "payload_bytes", "payload_digest", "refers_to")
+                 .alias("response"),
+                 one(F.col("type") == "request", "record_id", "fields").alias("request"),
+                 one(F.col("type") == "metadata", "record_id", "fields").alias("metadata"))
+            .where(F.col("response").isNotNull())
+            .select("response.url", "response.date", F.col("response").dropFields("url", "date").alias("response"),
+                    "request", "metadata"))
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
