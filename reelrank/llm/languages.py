@@ -4,7 +4,7 @@ A language's model is a zstandard dictionary of raw content: sample text of that
 language. A text compresses best with the dictionary whose words and letter groups it
 shares, so the language with the smallest output wins. Texts are compressed in pieces,
 each against the plain dictionary; within one long frame a text would soon serve as its
-own dictionary and hide the difference. A text is rejected if the runner-up is too close.
+own dictionary and hide the difference. Case is ignored. A text is rejected if the runner-up is too close.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ DICTIONARY_BYTES = 96 << 10
 PIECE = 8192  # bytes of text compressed at once
 LEVEL = 6
 MIN_MARGIN = 0.002  # of the smallest size
+EVIDENCE_BYTES = 100  # a shorter text hardly compresses, so a narrow margin says nothing against it
 LETTER = regex.compile(r"\p{L}")
 
 
 def learn_dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, bytes]:
-    """A dictionary for each value of lang, from a sample of the labelled texts.
+    """A dictionary for each value of lang, the most frequent first, from a sample of the labelled texts.
 
     ``labelled``: doc_id, text and lang. Of each language about ``sample_docs`` documents,
     chosen by a hash of the doc_id, give equal parts of ``DICTIONARY_BYTES``.
@@ -45,11 +46,11 @@ def learn_dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> d
     share = max(256, DICTIONARY_BYTES // sample_docs)
     # a part from the middle of each sampled text; the sample only serves to build the dictionary
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - share) / 2)).cast("int")
-    sample: dict[str, list[str]] = {lang: [] for lang in sorted(counts)}
+    sample: dict[str, list[str]] = {lang: [] for lang in sorted(counts, key=lambda x: (-counts[x], x))}
     for r in labelled.where(keep).select("doc_id", "lang", F.substring("text", middle, F.lit(share)).alias("part")) \
             .orderBy("doc_id", "part").collect():
         sample[r.lang].append(r.part)
-    return {lang: "\n".join(parts).encode()[:DICTIONARY_BYTES] for lang, parts in sample.items()}
+    return {lang: "\n".join(parts).lower().encode()[:DICTIONARY_BYTES] for lang, parts in sample.items()}
 
 
 def _classify(dictionaries, min_margin: float):
@@ -65,7 +66,7 @@ def _classify(dictionaries, min_margin: float):
                 if not langs or text is None or not LETTER.search(text):
                     rows.append(("und", 0.0, 0.0, False))
                     continue
-                data = text.encode()
+                data = text.lower().encode()
                 pieces = [data[i:i + PIECE] for i in range(0, len(data), PIECE)]
                 sizes = np.array([sum(len(coder.compress(p)) for p in pieces) for coder in coders])
                 order = np.argsort(sizes, kind="stable")
@@ -73,7 +74,7 @@ def _classify(dictionaries, min_margin: float):
                 margin = float(sizes[order[1]] - best) / best if len(langs) > 1 else 1.0
                 # each byte saved doubles the odds
                 odds = np.exp2(-np.minimum(sizes - best, 1000.0))
-                rows.append((langs[order[0]], float(1 / odds.sum()), margin, margin >= min_margin))
+                rows.append((langs[order[0]], float(1 / odds.sum()), margin, margin >= min_margin or len(data) < EVIDENCE_BYTES))
             names = ["lang_pred", "score", "margin", "accepted"]
             types = [pa.string(), pa.float64(), pa.float64(), pa.bool_()]
             columns = list(zip(*rows)) or [[]] * 4
@@ -97,9 +98,9 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes],
     ``docs``: text and any further columns; those named like a result are replaced. Added:
     lang_pred; score, from 0 to 1, the winner's part of the odds; margin, by how much the
     runner-up's output is larger than the smallest; accepted, false if that is below
-    ``min_margin``. A null text, or one without a letter, is ``und`` and not accepted, and
-    so is every text if there are no dictionaries. Equal sizes go to the first language
-    in order of names.
+    ``min_margin`` and the text has ``EVIDENCE_BYTES`` or more. A null text, or one without a letter, is ``und`` and not accepted, and
+    so is every text if there are no dictionaries. Equal sizes go to the first
+    of the dictionaries.
     """
     docs = docs.drop("lang_pred", "score", "margin", "accepted")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
