@@ -80,7 +80,7 @@ def _sketch(size: int, keys: int):
     return run
 
 
-def _needed_sets(size: int, bitmaps: dict[int, bytes]):
+def _needed_sets(size: int, bitmaps):
     """Sets of the documents whose slot is marked; a few others may come with them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
