@@ -49,6 +49,13 @@ def user_genre_affinity(clean: DataFrame, genres: DataFrame) -> DataFrame:
                     (F.col("ratings") / F.col("total")).alias("share")))
 
 
+def user_top_genres(clean: DataFrame, genres: DataFrame, top: int = 3) -> DataFrame:
+    """Each user's favourite genres: most ratings, then the higher mean, then the name."""
+    ranked = top_k_per_group(user_genre_affinity(clean, genres), "user_id", top,
+                             [F.desc("ratings"), F.desc("mean_rating"), F.asc("genre")])
+    return ranked.select("user_id", "position", "genre", "ratings", "mean_rating")
+
+
 def weighted_top_movies(clean: DataFrame, movies: DataFrame, m: float = 50.0,
                         top: int = 100) -> DataFrame:
     """Movies ranked by (v·R + m·C) / (v + m): shrinks sparse means toward C."""

@@ -63,30 +63,39 @@ def near_duplicate_overviews(current: DataFrame, threshold: float = 0.8, bands:
     with probability 1 - (1 - J^r)^b — above 0.9996 at J = 0.8 with the defaults,
     and 1 for identical texts. Only candidates get their exact Jaccard.
     """
-    docs = (current.where(F.col("overview").isNotNull())
-            .select("movie_id", words_of(F.col("overview")).alias("words"))
-            .select("movie_id", word_shingles(F.col("words"), shingle).alias("sh"))
-            .checkpoint())  # read by the signature pass and by both sides of the scoring
+    texts = (current.where(F.col("overview").isNotNull())
+             .select("movie_id", words_of(F.col("overview")).alias("words"))
+             .select("movie_id", F.array_sort(word_shingles(F.col("words"), shingle)).alias("sh"))
+             .select("movie_id", "sh", F.sha2(F.to_json("sh"), 256).alias("text_id"))
+             .checkpoint())  # read for the distinct texts and for their movies
+    members = texts.select("text_id", "movie_id")
+    docs = texts.groupBy("text_id").agg(F.first("sh").alias("sh"))  # copies are compared once
     n_hash = bands * rows_per_band
     hashes = F.array(*[F.xxhash64(F.lit(seed), F.col("s")) for seed in range(n_hash)])
-    per_shingle = docs.select("movie_id", F.explode("sh").alias("s")).select("movie_id", hashes.alias("h"))
-    signature = per_shingle.groupBy("movie_id").agg(
+    per_shingle = docs.select("text_id", F.explode("sh").alias("s")).select("text_id", hashes.alias("h"))
+    signature = per_shingle.groupBy("text_id").agg(
         *[F.min(F.col("h")[i]).alias(f"m{i}") for i in range(n_hash)])
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col(f"m{b * rows_per_band + j}") for j in range(rows_per_band)])
                  .alias("key"))
         for b in range(bands)])
-    buckets = (signature.select("movie_id", F.explode(band_keys).alias("bk"))
-               .select("movie_id", "bk.band", "bk.key")
+    buckets = (signature.select("text_id", F.explode(band_keys).alias("bk"))
+               .select("text_id", "bk.band", "bk.key")
                .checkpoint())  # both sides of the band join read it
     pairs = (buckets.alias("a").join(buckets.alias("b"), ["band", "key"])
-             .where(F.col("a.movie_id") < F.col("b.movie_id"))
-             .select(F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b"))
+             .where(F.col("a.text_id") < F.col("b.text_id"))
+             .select(F.col("a.text_id").alias("text_a"), F.col("b.text_id").alias("text_b"))
              .distinct())
-    scored = (pairs.join(docs.select(F.col("movie_id").alias("movie_a"), F.col("sh").alias("sa")), "movie_a")
-              .join(docs.select(F.col("movie_id").alias("movie_b"), F.col("sh").alias("sb")), "movie_b")
-              .select("movie_a", "movie_b",
+    linked = (pairs.join(docs.select(F.col("text_id").alias("text_a"), F.col("sh").alias("sa")), "text_a")
+              .join(docs.select(F.col("text_id").alias("text_b"), F.col("sh").alias("sb")), "text_b")
+              .select("text_a", "text_b",
                       (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb")))
-                      .alias("jaccard")))
-    return scored.where(F.col("jaccard") >= threshold)
+                      .alias("jaccard"))
+              .where(F.col("jaccard") >= threshold))
+    copied = members.groupBy("text_id").count().where("count > 1").select(
+        F.col("text_id").alias("text_a"), F.col("text_id").alias("text_b"), F.lit(1.0).alias("jaccard"))
+    first, second = (members.select(F.col("text_id").alias(f"text_{x}"), F.col("movie_id").alias(x)) for x in "ab")
+    return (linked.unionByName(copied).join(first, "text_a").join(second, "text_b")
+            .where((F.col("text_a") != F.col("text_b")) | (F.col("a") < F.col("b")))
+            .select(F.least("a", "b").alias("movie_a"), F.greatest("a", "b").alias("movie_b"), "jaccard"))

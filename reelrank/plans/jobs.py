@@ -118,9 +118,14 @@ def recommend_similar(spark, base_dir):
 
 def recommend_similar_by_overview(spark, base_dir):
     current = texts.latest_movie_texts(_t(spark, base_dir, "movie_texts"))
-    recs = content.recommend_similar_by_overview(_t(spark, base_dir, "movies"), current,
-                                                 _t(spark, base_dir, "title_requests"))
-    return recs
+    return content.recommend_similar_by_text(_t(spark, base_dir, "movies"), current,
+                                             _t(spark, base_dir, "title_requests"))
+
+
+def recommend_similar_by_keywords(spark, base_dir):
+    current = texts.latest_movie_texts(_t(spark, base_dir, "movie_texts"))
+    return content.recommend_similar_by_text(_t(spark, base_dir, "movies"), current,
+                                             _t(spark, base_dir, "title_requests"), "keywords")
 
 
 def recommend_similar_by_tags(spark, base_dir):
@@ -250,6 +255,11 @@ def user_genre_affinity(spark, base_dir):
     return stats.user_genre_affinity(_clean(spark, base_dir), _genres(spark, base_dir))
 
 
+def user_top_genres(spark, base_dir):
+    """Taste profiles: what to recommend from when a user's factors are not known yet."""
+    return stats.user_top_genres(_clean(spark, base_dir), _genres(spark, base_dir))
+
+
 def weighted_top_movies(spark, base_dir):
     return stats.weighted_top_movies(_clean(spark, base_dir), _t(spark, base_dir, "movies"))
 

@@ -78,17 +78,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     ])
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV file the way catalog and rating exports are written.
+# RFC 4180: quotes are doubled inside quoted fields, spaces belong to the field.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_ABSENT = "\x00absent\x00"  # what the parser puts in empty unquoted fields, so that "" stays a text
 
-    Quotes are doubled inside quoted fields (RFC 4180), so ``escape`` is the
-    quote character; the text ``NA`` stays text. Pass ``schema`` in production:
-    type inference scans the data an extra time.
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             line_breaks: bool = True) -> DataFrame:
+    """Read headed CSV files the way catalog and rating exports are written.
+
+    An empty unquoted field is null, a quoted one the empty string; the text ``NA``
+    stays text. Columns take the names and types of ``schema`` by position; pass
+    one in production, as type inference scans the data an extra time. Fields may
+    hold line breaks, so each file is read by one task; without ``line_breaks``
+    Spark splits large files.
     """
-    reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", False).option("mode", "PERMISSIVE"))
-    if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
+    reader = spark.read.options(**_CSV, nullValue=_ABSENT, emptyValue="", multiLine=line_breaks,
+                                mode="FAILFAST" if schema is not None else "PERMISSIVE")
+    reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
     return reader.csv(path)
+
+
+def load_csv_dataset(spark: SparkSession, movies_path: str, ratings_path: str) -> tuple[DataFrame, DataFrame]:
+    """The catalog and the ratings (user, movie, stars) from headed CSV files, as typed tables."""
+    ratings = T.StructType(SCHEMAS["ratings"].fields[:3])
+    return (scan_csv(spark, movies_path, SCHEMAS["movies"]),
+            scan_csv(spark, ratings_path, ratings, line_breaks=False))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write headed CSV files that ``scan_csv`` reads back unchanged."""
+    df.write.options(**_CSV, nullValue="", emptyValue='""').csv(path)

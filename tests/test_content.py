@@ -138,3 +138,18 @@ def test_csv_reader_keeps_quotes_and_na(spark, tmp_path):
     assert rows[40] == ('Say "Hi", World (1999)', "Comedy|Romance")
     assert rows[80][0] == "NA"
     assert rows[70][0] is None
+
+
+def test_csv_files_keep_every_value(spark, tmp_path):
+    from reelrank.sources.tables import load_csv_dataset, write_csv
+    # titles made up to be hard to quote
+    titles = [None, "", " two  spaces ", 'a "quoted", one', "back\\slash\\", "line\nbreak", "return\r\nhere", "\r", '"', "NA",
+              "null", "#comment", "Éa 東京", '\\"', "x" * 100_000]
+    movies = [(i, title, title) for i, title in enumerate(titles)]
+    ratings = [(1, 2, 3.5), (1, 2, 3.5), (None, 1 << 40, None), (7, None, float("nan")), (3, 4, 0.1 + 0.2), (5, 6, -1e-300)]
+    write_csv(spark.createDataFrame(movies, "movieId long, title string, genres string").repartition(3), f"{tmp_path}/m")
+    write_csv(spark.createDataFrame(ratings, "userId long, movieId long, rating double").repartition(2), f"{tmp_path}/r")
+    got_movies, got_ratings = load_csv_dataset(spark, f"{tmp_path}/m", f"{tmp_path}/r")
+    assert got_movies.columns == ["movie_id", "title", "genres"]
+    assert sorted(tuple(r) for r in got_movies.collect()) == movies
+    assert sorted(map(repr, (tuple(r) for r in got_ratings.collect()))) == sorted(map(repr, ratings))
