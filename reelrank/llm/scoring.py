@@ -3,15 +3,16 @@
 Counts of single words and word pairs are stored quantised: an n-gram with a count of
 c is entered 1 + floor(log2 c) times, as (n-gram, 1), (n-gram, 2) and so on. Probing
 these until one is missing gives the count back to within a factor of two, in a few
-bits for each n-gram. The filter has a bounded size and goes to every worker.
+bits for each n-gram.
 
-The filter is made of segments, by n-gram hash. A task counts its own rows, packs the
-counts by segment, and each segment is then summed and turned into its bits by one
-task. The number of segments follows the amount of text. If not all counts fit the size
-limit, the rarest n-grams of a segment stay out, as is usual for large models.
+The filter is made of segments, by n-gram hash, and grows with the text: every n-gram is
+entered, and the number of segments follows the amount of text. A task counts its own rows,
+packs the counts by segment, and each segment is then summed and turned into its bits by one
+task. No worker ever holds more than a segment.
 
-Exact word counts serve the plain unigram score beside the model's: those of the most
-frequent words go to every worker, those of the others are joined.
+Scoring brings the questions to the segments. Texts are cut into slices; the distinct n-grams of
+a slice go to their segments, and the answers come back to the slice, where they are added up for
+each text. Segments also hold exact word counts, for the plain unigram score beside the model's.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,48 +32,86 @@ from reelrank.llm.words import NOT_SPACE, in_slices, mix, split_words
 
 SEGMENT_BYTES = 24 << 20  # text for each segment, about
 LEAST_SEGMENTS = 12
-FILTER_BYTES = 32 << 20  # at most, for all segments
+SLICE_BYTES = 16 << 20  # text counted or scored at once, about
+ASKED_TOKENS = 1 << 22  # whose n-grams are looked up in a copy of a segment, about
 BITS_PER_ENTRY = 10
 PROBES = 3
-HEAD_WORDS = 1 << 20  # whose exact counts go to every worker, at most
 PAIR_WEIGHT = 0.6  # of the word pair's relative frequency in a smoothed probability
 ADDED = 0.1  # to each count, for words not seen
 END = np.uint64(0x5851F42D4C957F2D)  # the token after each text
 START = np.uint64(0x14057B7EF767814F)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, each text followed by its end; their pairs; the texts' bounds."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed by planes of bytes, as most numbers need few of their eight."""
+    planes = np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
+
+
+def _packed_hashes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes by the gaps between them."""
+    return _packed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpacked_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, each text followed by its end, and the texts' bounds."""
     words, at = split_words(texts, NOT_SPACE)
     words = np.insert(words, at[1:], END) if len(texts) else words
-    at = at + np.arange(len(at))
+    return words, at + np.arange(len(at))
+
+
+def _pairs(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of each word with the one before it, of 48 bits: far fewer meet than the filter itself confuses."""
     before = np.concatenate(([START], words[:-1]))
     before[at[:-1]] = START
-    return words, mix(before * np.uint64(0x9FB21C651E98DF25) + words), at
+    return mix(before * np.uint64(0x9FB21C651E98DF25) + words) & ~np.uint64(0xFFFF)
+
+
+def _by_segment(values: np.ndarray, segments: int) -> Iterator[tuple[int, slice]]:
+    """The segments of sorted hashes, in order, and where the hashes of each stand."""
+    part = (values >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)  # rises with the hash
+    first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+    for a, b in zip(first, np.append(first[1:], len(values))):
+        yield int(part[a]), slice(a, b)
+
+
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
+
+_COUNTED = pa.schema([("segment", pa.int32()), ("size", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
+_ASKED = pa.schema([("segment", pa.int32()), ("copy", pa.int32()), ("slice", pa.int64()), ("size", pa.int32()),
+                    ("hashes", pa.binary())])
 
 
 def _packed_counts(segments: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in in_slices(whole, "text", 16 << 20):
-                words, pairs, _ = _tokens(batch.column("text"))
+            for batch in in_slices(whole, "text", SLICE_BYTES):
+                words, at = _tokens(batch.column("text"))
                 rows = []
-                for size, hashes in ((1, words), (2, pairs)):
+                for size, hashes in ((1, words), (2, _pairs(words, at))):
                     values, counts = np.unique(hashes, return_counts=True)
-                    part = (values >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)  # rises with the hash
-                    cut = np.searchsorted(part, np.arange(segments + 1))
-                    rows += [(k, size, values[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
-                             for k, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(c), t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                    names=["segment", "size", "hashes", "counts"])
+                    rows += [(k, size, _packed_hashes(values[i]), _packed(counts[i]))
+                             for k, i in _by_segment(values, segments)]
+                yield _record_batch(rows, _COUNTED)
 
     return run
 
 
 def _summed(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
-    counts = np.frombuffer(b"".join(rows["counts"]), np.uint32)
+    hashes = np.concatenate([np.zeros(0, np.uint64), *map(_unpacked_hashes, rows["hashes"])])
+    counts = np.concatenate([np.zeros(0, np.uint64), *map(_unpacked, rows["counts"])])
     order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order].astype(np.int64)
     first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else order
@@ -82,126 +122,149 @@ def _levels(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1]  # 1 + floor(log2 c)
 
 
-def _bits_of(hashes: np.ndarray, level: int, bits: np.ndarray | int) -> Iterator[np.ndarray]:
+def _bits_of(hashes: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
     """The bits, within their segment, that an n-gram sets for one level of its count."""
     h = mix(hashes + np.uint64(level * 0xA0761D6478BD642F % 2 ** 64))
     step = (h >> np.uint64(32)) | np.uint64(1)
     for k in range(PROBES):
-        yield ((h + np.uint64(k) * step) & np.uint64(0xFFFFFFFF)) * np.asarray(bits, np.uint64) >> np.uint64(32)
-
-
-def _build_segment(limit_bytes: int):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        words, word_counts = _summed(rows[rows["size"] == 1])
-        pairs, pair_counts = _summed(rows[rows["size"] == 2])
-        hashes, levels = np.concatenate((words, pairs)), _levels(np.concatenate((word_counts, pair_counts)))
-        entries = np.bincount(levels, weights=levels, minlength=2)[::-1].cumsum()[::-1]  # from each level up
-        least = int(np.argmax(np.append(entries, 0) * BITS_PER_ENTRY <= limit_bytes * 8))
-        hashes, levels = hashes[levels >= least], levels[levels >= least]
-        size = int(min(limit_bytes, max(8, levels.sum() * BITS_PER_ENTRY // 8 + 1)))
-        bits = np.zeros(size * 8, dtype=bool)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for at in _bits_of(hashes[levels >= level], level, size * 8):
-                bits[at] = True
-        return pd.DataFrame({"segment": [int(rows["segment"].iloc[0])], "bits": [np.packbits(bits).tobytes()],
-                             "words": [words.view(np.int64)], "counts": [word_counts]})
-
-    return run
+        yield ((h + np.uint64(k) * step) & np.uint64(0xFFFFFFFF)) * np.uint64(bits) >> np.uint64(32)
+
+
+def _build_segment(rows: pd.DataFrame) -> pd.DataFrame:
+    words, word_counts = _summed(rows[rows["size"] == 1])
+    pairs, pair_counts = _summed(rows[rows["size"] == 2])
+    hashes, levels = np.concatenate((words, pairs)), _levels(np.concatenate((word_counts, pair_counts)))
+    size = int(max(8, levels.sum() * BITS_PER_ENTRY // 8 + 1))
+    bits = np.zeros(size * 8, dtype=bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        hashes, levels = hashes[levels >= level], levels[levels >= level]
+        for at in _bits_of(hashes, level, size * 8):
+            bits[at] = True
+    return pd.DataFrame({"segment": [int(rows["segment"].iloc[0])], "bits": [np.packbits(bits).tobytes()],
+                         "words": [_packed_hashes(words)], "counts": [_packed(word_counts)],
+                         "n_words": [len(words)], "n_tokens": [int(word_counts.sum())]})
+
+
+def _stored_levels(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """How many times each n-gram was entered in a segment."""
+    level, active, probe = np.zeros(len(hashes), np.uint8), np.arange(len(hashes)), 1
+    while len(active):
+        hit = np.ones(len(active), dtype=bool)
+        for at in _bits_of(hashes[active], probe, len(bits) * 8):
+            at = at.astype(np.int64)
+            hit &= (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+        active = active[hit]
+        level[active] = probe
+        probe += 1
+    return level
 
 
 @dataclass
-class CountFilter:
-    """Quantised n-gram counts, the totals, and exact counts of the most frequent words."""
+class LanguageModel:
+    """Quantised n-gram counts and exact word counts in segments, and the totals."""
 
-    bits: np.ndarray
-    starts: np.ndarray  # of each segment, in bytes
+    parts: DataFrame  # segment; bits; words, sorted hashes, and their counts
+    segments: int
     tokens: int
     words: int
-    head: np.ndarray  # sorted hashes
-    head_counts: np.ndarray
-
-    def count(self, hashes: np.ndarray) -> np.ndarray:
-        """The middle of the range of counts that an n-gram's entries stand for; 0 without any."""
-        part = ((hashes >> np.uint64(32)) * np.uint64(len(self.starts) - 1) >> np.uint64(32)).astype(np.int64)
-        start, size = self.starts[part], np.diff(self.starts)[part] * 8
-        level, active, probe = np.zeros(len(hashes), np.int64), np.arange(len(hashes)), 1
-        while len(active):
-            hit = np.ones(len(active), dtype=bool)
-            for at in _bits_of(hashes[active], probe, size[active]):
-                at = at.astype(np.int64)
-                hit &= (self.bits[start[active] + (at >> 3)] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
-            active = active[hit]
-            level[active] = probe
-            probe += 1
-        return np.where(level > 0, 0.75 * np.exp2(level), 0.0)
-
-
-@dataclass
-class LanguageModel:
-    counts: CountFilter
-    rare_words: DataFrame  # hash and count of the words whose exact counts are not in the filter's head
 
 
 def learn_counts(texts: DataFrame) -> LanguageModel:
     """Count the words and word pairs of all texts; one without words counts its end."""
-    spark = texts.sparkSession
     texts = texts.select(F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     segments = max(LEAST_SEGMENTS, -(-size // SEGMENT_BYTES))
     built = stored(
         texts.mapInArrow(_packed_counts(segments), "segment int, size int, hashes binary, counts binary")
         .groupBy("segment").applyInPandas(
-            _build_segment(FILTER_BYTES // segments),
-            "segment int, bits binary, words array<bigint>, counts array<bigint>"), "ngram_counts")
-    words = built.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(
-        F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
-    by_size = words.groupBy(F.floor(F.log2("count")).cast("int").alias("size")).agg(
-        F.count(F.lit(1)).alias("words"), F.sum("count").alias("tokens")).collect()  # 64 rows at most
-    frequent, least = 0, 64
-    for r in sorted(by_size, key=lambda r: -r["size"]):
-        frequent += r.words
-        if frequent > HEAD_WORDS:
-            break
-        least = r["size"]
-    in_head = F.col("count") >= 2 ** min(least, 62)
-    head = words.where(in_head).toArrow()
-    head_words, head_counts = head.column("word").to_numpy().view(np.uint64), head.column("count").to_numpy()
-    order = np.argsort(head_words)
-    parts = {r.segment: bytes(r.bits) for r in built.select("segment", "bits").toLocalIterator()}
-    bits = [parts.get(k, bytes(8)) for k in range(segments)]
-    return LanguageModel(CountFilter(
-        np.frombuffer(b"".join(bits), np.uint8), np.concatenate(([0], np.cumsum([len(b) for b in bits]))),
-        sum(r.tokens for r in by_size), sum(r.words for r in by_size),
-        head_words[order], head_counts[order]),
-        words.where(~in_head))
-
-
-def _score_task(model):
+            _build_segment, "segment int, bits binary, words binary, counts binary, n_words bigint, n_tokens bigint"),
+        "ngram_counts")
+    totals = built.agg(F.sum("n_tokens"), F.sum("n_words")).first()
+    return LanguageModel(built.select("segment", "bits", "words", "counts"), segments, totals[0] or 0, totals[1] or 0)
+
+
+def _slice_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
+    for whole in batches:
+        for batch in in_slices(whole, "text", SLICE_BYTES):
+            words, at = _tokens(batch.column("text"))
+            kinds, places, counts = np.unique(words, return_inverse=True, return_counts=True)
+            order = np.argsort(-counts)  # frequent words get small numbers, which pack well
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                 pa.array([_packed(np.diff(at))]), pa.array([len(words)]), pa.array([_packed_hashes(kinds)]),
+                 pa.array([_packed(order)]), pa.array([_packed(rank[places])])],
+                names=["slice", "doc_ids", "lengths", "n_tokens", "kinds", "ranked", "places"])
+            number += 1
+
+
+def _words_of(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A slice's distinct words, the place of each word among them, and the texts' bounds."""
+    return (_unpacked_hashes(row["kinds"]), _unpacked(row["ranked"]).astype(np.int64)[_unpacked(row["places"]).astype(np.int64)],
+            np.concatenate(([0], np.cumsum(_unpacked(row["lengths"]).astype(np.int64)))))
+
+
+def _ask_task(segments: int, copies: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: CountFilter = model.value
-        base = counts.tokens + ADDED * (counts.words + 1)
-        end_count = float(counts.count(np.array([END]))[0])
-        for whole in batches:
-            for batch in in_slices(whole, "text"):
-                words, pairs, at = _tokens(batch.column("text"))
-                kinds, kind = np.unique(words, return_inverse=True)
-                seen = counts.count(kinds)[kind]
-                before = np.concatenate(([0.0], seen[:-1]))
-                before[at[:-1]] = end_count
-                follows = np.minimum(counts.count(pairs) / np.maximum(before, 1.0), 1.0)
-                weight = np.where(before > 0, PAIR_WEIGHT, 0.0)
-                chance = weight * follows + (1 - weight) * np.minimum((seen + ADDED) / base, 1.0)
-                place = np.minimum(np.searchsorted(counts.head, kinds), max(len(counts.head) - 1, 0))
-                known = counts.head[place] == kinds if len(counts.head) else np.zeros(len(kinds), bool)
-                exact = np.where(known, np.log10((counts.head_counts[place] if len(counts.head) else 0) + ADDED), 0.0)
-                rare = ~known[kind]
-                bounds = np.concatenate(([0], np.cumsum(rare)))[at]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(np.diff(at)),
-                     pa.array(np.add.reduceat(np.log10(chance), at[:-1])),
-                     pa.array(np.add.reduceat(exact[kind], at[:-1])),
-                     pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(words[rare].view(np.int64)))],
-                    names=["doc_id", "n_tokens", "score", "frequent", "rare"])
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                kinds, places, at = _words_of(row)
+                yield _record_batch([
+                    (k, row["slice"] % copies, row["slice"], size, _packed_hashes(values[found]))
+                    for size, values in ((1, kinds), (2, np.unique(_pairs(kinds[places], at))))
+                    for k, found in _by_segment(values, segments)], _ASKED)
+
+    return run
+
+
+def _answer(part: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    """Levels of all n-grams that slices ask a segment for, and exact counts of the words."""
+    hashes = [_unpacked_hashes(h) for h in asked["hashes"]]
+    levels, counts = [bytes(len(h)) for h in hashes], [_packed(np.zeros(len(h))) for h in hashes]
+    if len(part) and len(asked):
+        ends = np.cumsum([len(h) for h in hashes])[:-1]
+        found = _stored_levels(np.frombuffer(part["bits"].iloc[0], np.uint8), np.concatenate(hashes))
+        levels = [x.tobytes() for x in np.split(found, ends)]
+        words = np.append(_unpacked_hashes(part["words"].iloc[0]), np.uint64(0))
+        exact = np.append(_unpacked(part["counts"].iloc[0]), np.uint64(0))
+        for i in np.flatnonzero(asked["size"] == 1):
+            place = np.searchsorted(words[:-1], hashes[i])
+            counts[i] = _packed(np.where(words[place] == hashes[i], exact[place], 0))
+    return pd.DataFrame({"slice": asked["slice"], "segment": asked["segment"], "size": asked["size"], "levels": levels,
+                         "counts": counts})
+
+
+def _score_slice(tokens: int, words: int):
+    base = tokens + ADDED * (words + 1)
+
+    def middle(levels: pd.Series) -> np.ndarray:
+        """The middle of the range of counts that an n-gram's entries stand for; 0 without any."""
+        level = np.frombuffer(b"".join(levels), np.uint8).astype(np.float64)
+        return np.where(level > 0, 0.75 * np.exp2(level), 0.0)
+
+    def run(slices: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row = slices.iloc[0]
+        kinds, places, at = _words_of(row)
+        answers = answers.sort_values("segment")  # the order of the hashes
+        single, double = answers[answers["size"] == 1], answers[answers["size"] == 2]
+        seen = middle(single["levels"])
+        end_count = seen[np.searchsorted(kinds, END)]
+        exact = np.concatenate([_unpacked(c) for c in single["counts"]]).astype(np.float64)
+        pair = np.unique(_pairs(kinds[places], at), return_inverse=True)[1]
+        seen = seen[places]
+        before = np.concatenate(([0.0], seen[:-1]))
+        before[at[:-1]] = end_count
+        follows = np.minimum(middle(double["levels"])[pair] / np.maximum(before, 1.0), 1.0)
+        weight = np.where(before > 0, PAIR_WEIGHT, 0.0)
+        chance = weight * follows + (1 - weight) * np.minimum((seen + ADDED) / base, 1.0)
+        return pd.DataFrame({
+            "doc_id": pd.array(list(row["doc_ids"]), "Int64"), "n_tokens": np.diff(at),
+            "n_known": np.add.reduceat((exact > 0).astype(np.int64)[places], at[:-1]), "train_tokens": tokens,
+            "base_score": np.add.reduceat(np.log10((exact + ADDED) / base)[places], at[:-1]),
+            "score": np.add.reduceat(np.log10(chance), at[:-1])})
 
     return run
 
@@ -215,21 +278,19 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     for a word's count c, all N tokens and V distinct ones learned. The model's score mixes
     the same with how often the word follows the one before it. A null text counts as empty.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model.counts)
-    found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                   .mapInArrow(_score_task(shared), "doc_id bigint, n_tokens bigint, score double, frequent double, "
-                                                    "rare array<bigint>")
-                   .withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = (found.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("n"))
-            .join(model.rare_words, "word", "left").groupBy("row")
-            .agg(F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + F.lit(ADDED))).alias("rare_sum"),
-                 F.sum(F.when(F.col("count").isNull(), F.col("n")).otherwise(0)).alias("unknown")))
-    total = float(np.log10(model.counts.tokens + ADDED * (model.counts.words + 1)))
-    return found.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(model.counts.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("frequent") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * total).alias("base_score"), "score")
+    slices = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+                    .mapInArrow(_slice_task, "slice bigint, doc_ids array<bigint>, lengths binary, n_tokens bigint, "
+                                             "kinds binary, ranked binary, places binary"), "slices")
+    # a model much smaller than the texts is copied, so that no task answers for too many of them
+    copies = max(1, -(-(slices.agg(F.sum("n_tokens")).first()[0] or 0) // (model.segments * ASKED_TOKENS)))
+    asked = slices.mapInArrow(_ask_task(model.segments, copies),
+                              "segment int, copy int, slice bigint, size int, hashes binary")
+    parts = model.parts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    answers = parts.groupBy("segment", "copy").cogroup(asked.groupBy("segment", "copy")).applyInPandas(
+        _answer, "slice bigint, segment int, size int, levels binary, counts binary")
+    return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInPandas(
+        _score_slice(model.tokens, model.words),
+        "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,9 +95,10 @@ def test_languages_and_odd_texts(spark):
     assert {r.lang_pred for r in languages.identify_languages(df, {}).collect()} == {"und"}
 
 
-@pytest.mark.parametrize("head", [1 << 20, 3])
-def test_scores_match_plain_counts(spark, monkeypatch, head):
-    monkeypatch.setattr(scoring, "HEAD_WORDS", head)
+@pytest.mark.parametrize("asked, slice_bytes", [(1 << 22, 16 << 20), (1, 12)])
+def test_scores_match_plain_counts(spark, monkeypatch, asked, slice_bytes):
+    monkeypatch.setattr(scoring, "ASKED_TOKENS", asked)  # copies of each segment
+    monkeypatch.setattr(scoring, "SLICE_BYTES", slice_bytes)
     train = ["the cat sat", "The cat ran to the cat", None, "a b c"]
     texts = [(1, "the cat sat"), (1, "the cat sat"), (2, None), (3, "sat unknown the"), (4, "cat the sat")]
     model = scoring.learn_counts(spark.createDataFrame([(t,) for t in train], "text string"))
@@ -111,3 +113,13 @@ def test_scores_match_plain_counts(spark, monkeypatch, head):
         assert math.isclose(r.base_score, base, abs_tol=1e-9) and r.score < 0
     score = {r.doc_id: r.score for r in rows}
     assert score[1] > score[4]  # the same words in an order that was learned
+
+
+def test_a_large_segment_keeps_every_ngram():
+    hashes = np.random.default_rng(5).integers(0, 1 << 64, 3_000_000, np.uint64)
+    rows = [(3, size, scoring._packed_hashes(np.sort(part)), scoring._packed(np.full(len(part), count)))
+            for size, part, count in ((2, hashes[:-10], 1), (1, hashes[-10:], 9))]
+    built = scoring._build_segment(pd.DataFrame(rows, columns=["segment", "size", "hashes", "counts"])).iloc[0]
+    levels = scoring._stored_levels(np.frombuffer(built.bits, np.uint8), hashes)
+    assert levels[:-10].min() == 1 and levels[-10:].min() == 4
+    assert (built.n_words, built.n_tokens) == (10, 90)
