@@ -49,19 +49,41 @@ _TOKEN = re.compile(
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                     "samp small span strike strong sub sup time tt u var wbr br".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words in an element's class, id or role, for parts of a page beside its article.
+# Elements, and names in an element's class, id, role or label, for parts of a page beside its article.
 _APART_TAGS = frozenset("nav header footer aside form menu dialog head figcaption".split())
-_APART_NAMES = re.compile(
-    r"(?i)(?:class|id|role|aria-label)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|"
-    r"cookies?|disqus|footer|gdpr|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|"
-    r"recommend\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widget)"
-    r"(?![a-z])")
+_APART_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices "
+    "pagination popup promo promos promoted promotion promotions recommendation recommendations recommended related reply "
+    "replies search share sharing sidebar signup social sponsor sponsored sponsors subscribe tags toolbar widget".split())
+# Words that may stand beside these in a name, as in site-header; any other gives it another meaning, as in has-sidebar.
+_PLAIN_NAMES = frozenset(
+    "area article articles bar block bottom box button buttons container content email facebook form global google group icons "
+    "inner item items latest left links list main media mobile more outer page panel popular post posts primary reader right "
+    "secondary section site slot sticky stories text this top twitter unit user wrap wrapper".split())
+# Parts that hold articles of their own, which are not the page's.
+_OTHERS_TAGS = frozenset("nav aside footer".split())
+_OTHERS_NAMES = frozenset("comment comments disqus recommendation recommendations recommended related reply replies sidebar".split())
+_NAMES = re.compile(r"(?i)(?<![^\s\"'/])(class|id|role|aria-label)\s*+=\s*+(?:\"([^\"]*+)|'([^']*+)|([^\s\"'>]++))")
+_NAME_WORD = re.compile(r"[^\W\d_]+")
+
+
+def _apart_names(attributes: str) -> set[str]:
+    """What an element's names, each taken as a whole, say of a part beside the article."""
+    found = set()
+    for match in _NAMES.finditer(attributes):
+        value = (match[2] or match[3] or match[4] or "").lower()
+        for name in [value] if match[1].lower() == "aria-label" else value.split():
+            words = set(_NAME_WORD.findall(name))
+            if words <= _APART_NAMES | _PLAIN_NAMES:
+                found |= words & _APART_NAMES
+    return found
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """A page's text blocks in order: text, words, words in links, apart, in an article."""
     blocks, parts, linked = [], [], 0
-    open_: list[tuple[str, bool, bool]] = []  # element, apart, in an article
+    open_: list[tuple[str, bool, bool, bool]] = []  # element, apart, in an article, among other articles
     in_link, last = 0, 0
 
     def add(text: str) -> None:
@@ -75,7 +97,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            _, apart, article = open_[-1] if open_ else ("", False, False)
+            _, apart, article, _ = open_[-1] if open_ else ("", False, False, False)
             blocks.append((" ".join(words), len(words), min(linked, len(words)), apart, article))
         parts.clear()
         linked = 0
@@ -103,12 +125,15 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         else:
             if open_ and open_[-1][0] == "p" or open_ and open_[-1][0] == tag and tag in ("li", "td", "tr", "dd", "dt", "option"):
                 open_.pop()  # these end where the next one begins
-            _, apart, article = open_[-1] if open_ else ("", False, False)
-            # the header of an article holds its title
-            named = tag in _APART_TAGS and not (tag == "header" and article) or bool(_APART_NAMES.search(attributes))
-            if tag not in ("html", "body", "main", "article"):
-                apart = apart or named
-            open_.append((tag, apart, article or tag in ("article", "main")))
+            _, apart, article, others = open_[-1] if open_ else ("", False, False, False)
+            if tag in ("article", "main"):
+                apart, article = others, True  # whatever the elements around it are named for
+            elif tag not in ("html", "body"):
+                names = _apart_names(attributes)
+                # the header of an article holds its title
+                apart = apart or tag in _APART_TAGS and not (tag == "header" and article) or bool(names)
+                others = others or tag in _OTHERS_TAGS or not names.isdisjoint(_OTHERS_NAMES)
+            open_.append((tag, apart, article, others))
     add(page[last:])
     close_block()
     return blocks

@@ -29,6 +29,23 @@ def test_page_without_an_article_element(tree):
     assert article_text(page, tree) == f"A day at sea\n{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize("around", [
+    'class="layout has-sidebar"', 'class="post no-comments"', 'id="related-work"', "id=navy", 'class="page-header"', 'data-id="menu"'])
+def test_names_around_an_article_do_not_hide_it(tree, around):
+    assert article_text(f"<body><div {around}><article><p>{LONG}</p><p>{LONG}</p></article></div>", tree) == f"{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize("names", ['class="layout has-sidebar"', 'class="post no-comments"', 'id="related-work"', "id=navy"])
+def test_parts_of_names_say_nothing(tree, names):
+    assert article_text(f"<body><div {names}><p>{LONG}</p><p>{LONG}</p></div>", tree) == f"{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize("names", ['class="comment-list"', "id=comments", 'class="box related-posts"', 'aria-label="Related articles"'])
+def test_articles_of_others_stay_out(tree, names):
+    page = f"<main><p>{LONG}</p><p>{LONG}</p></main><section {names}><article><p>{LONG}</p></article></section>"
+    assert article_text(page, tree) == f"{LONG}\n{LONG}"
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "<p class='", "</p></div>", "a < b", "<script>x", "<!--", "<" * 20_000, "<a b='" * 5000])
 def test_broken_pages_do_not_fail(page):
     text_blocks(page)
