@@ -42,17 +42,6 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_CANDIDATES = {
-    "secret": re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+=*+"),
-    "name": re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|M|Sr|Sra|name|Name|called|by|from)\b[.:]? "
-                       r"([A-Z][a-z]{1,20} [A-Z][a-z]{1,20})\b"),
-    "national_id": re.compile(r"(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})(?![0-9A-Za-z-])"),
-}
-_FORMS = {
-    "secret": re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{20,})\Z"),
-    "name": re.compile(r"[A-Z][a-z]{2,} [A-Z][a-z]{2,}\Z"),
-    "national_id": re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\Z|[A-Z]{2}[0-9]{2}"),
-}
 # Beginnings of well-known credentials, frequent given names, and codes of countries with IBANs.
 _GAZETTEERS = {
     "secret": ("AKIA", "ASIA", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "AIza", "eyJ"),
@@ -61,6 +50,22 @@ _GAZETTEERS = {
              "Pierre", "Robert", "Sarah", "Sophie", "Thomas", "William"),
     "national_id": ("AT", "BE", "CH", "DE", "ES", "FR", "GB", "IE", "IT", "LU", "NL", "PL", "PT", "SE"),
 }
+# A capitalised word in any alphabet that has capitals.
+_UPPER, _LOWER = ("".join(c for c in map(chr, range(1 << 16)) if is_case(c)) for is_case in (str.isupper, str.islower))
+_CAPITALISED = f"[{_UPPER}][{_LOWER}]{{1,20}}"
+
+_CANDIDATES = {
+    "secret": re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+=*+"),
+    # after a word that announces a name, or beginning with a frequent given name
+    "name": re.compile(rf"\b(?:(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|M|Sr|Sra|name|Name|called|by|from)[.:]? "
+                       rf"({_CAPITALISED} {_CAPITALISED})|((?:{'|'.join(_GAZETTEERS['name'])}) {_CAPITALISED}))\b"),
+    "national_id": re.compile(r"(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})(?![0-9A-Za-z-])"),
+}
+_FORMS = {
+    "secret": re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{20,})\Z"),
+    "name": re.compile(f"[{_UPPER}][{_LOWER}]{{2,}} [{_UPPER}][{_LOWER}]{{2,}}\\Z"),
+    "national_id": re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\Z|[A-Z]{2}[0-9]{2}"),
+}
 # Words just before a span that speak for it, and for something harmless of the same form.
 _FOR = {
     "secret": re.compile(r"(?i)(?:token|passw(?:or)?d|secret|api.?key|credential|bearer|auth\w*)\W{0,6}\Z"),
