@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.decontamination import decontaminate
 from reelrank.llm.languages import identify_languages, learn_dictionaries
-from reelrank.llm.mixing import mix_sources
+from reelrank.llm.mixing import MAX_REPEATS, mix_sources
 from reelrank.llm.near_duplicates import near_duplicate_groups
 from reelrank.llm.tables import read_table, stored
 from reelrank.llm.token_files import tokenized
 
-MAX_REPEATS = 1.25
-
 
 def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without letters, and those between two languages."""

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelrank.llm import languages, mixing, scoring, token_files, warc
 
 TEXTS = [(5, "The rain  fell. It's 10 o'clock\n\n now  \n"), (1, None), (3, ""), (2, "été <|endoftext|> x" * 40), (9, "a " * 3000),
@@ -84,6 +85,12 @@ def test_mixture_meets_its_target(spark):
     assert mixing.mix_sources(df.limit(0), max_repeats=2.0).count() == 0
 
 
+def test_pipeline_lifts_small_sources(spark):
+    df = spark.createDataFrame([(i, "big" if i < 900 else "small", "w w") for i in range(910)], "doc_id bigint, source string, text string")
+    seen = collections.Counter(r.doc_id for r in corpus_pipeline.mixed_sources(spark, df, "").collect())
+    assert all(seen[i] == 1 for i in range(900)) and 39 <= sum(seen[i] for i in range(900, 910)) <= 40
+
+
 def test_languages_and_odd_texts(spark):
     english = "the weather was fine and they went down to the harbour with their friends to see the boats "
     german = "das wetter war schön und sie gingen mit ihren freunden zum hafen hinunter um die boote zu sehen "
