@@ -13,7 +13,6 @@ Two words have the same hash with a probability of about 2**-64.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,15 +45,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-    out = []
-    for base in (_BASE, inverse):
-        powers = np.full(n, base, dtype=np.uint64)
-        powers[0] = 1
-        out.append(np.multiply.accumulate(powers))
-    return out[0], out[1]
+_POWERS: dict[int, list[np.ndarray]] = {}  # a plain dict, as workers get this module's functions by value
+
+
+def _powers(n: int) -> list[np.ndarray]:
+    """The powers of the base and of its inverse; only those asked for last are kept."""
+    if n not in _POWERS:
+        _POWERS.clear()
+        _POWERS[n] = []
+        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+            powers = np.full(n, base, dtype=np.uint64)
+            powers[0] = 1
+            _POWERS[n].append(np.multiply.accumulate(powers))
+    return _POWERS[n]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
