@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,7 +56,7 @@ _UPPER, _LOWER = ("".join(c for c in map(chr, range(1 << 16)) if is_case(c)) for
 _CAPITALISED = f"[{_UPPER}][{_LOWER}]{{1,20}}"
 
 _CANDIDATES = {
-    "secret": re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+=*+"),
+    "secret": re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+=*+"),
     # after a word that announces a name, or beginning with a frequent given name
     "name": re.compile(rf"\b(?:(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|M|Sr|Sra|name|Name|called|by|from)[.:]? "
                        rf"({_CAPITALISED} {_CAPITALISED})|((?:{'|'.join(_GAZETTEERS['name'])}) {_CAPITALISED}))\b"),
@@ -119,10 +120,18 @@ def candidate_spans(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tu
     The code's digits to the base 3 are a vote from each labeler (0 against, 1 none, 2 for),
     then the span's properties. Spans that overlap ``taken`` are left out.
     """
+    starts, ends = [], []  # of what is taken, as disjoint stretches in order
+    for _, start, end in sorted(taken, key=lambda span: span[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for kind, pattern in _CANDIDATES.items():
         for match in pattern.finditer(text):
             start, end = match.span(match.lastindex or 0)
-            if any(a < end and start < b for _, a, b in taken):
+            next_taken = bisect_right(ends, start)
+            if next_taken < len(starts) and starts[next_taken] < end:
                 continue
             span, before = text[start:end], text[max(0, start - BEFORE):start]
             votes = (2 if _FORMS[kind].match(span) else 0,
