@@ -14,12 +14,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import catalog, feed, ratings as rt, stats, texts, tfidf
+from reelrank.operators import catalog, co_ratings, feed, ratings as rt, stats, texts, tfidf
 from reelrank.operators.als import fit_als as fit_factor_model
 from reelrank.operators.factors import best_factor_length as best_length_of
 from reelrank.operators.factors import rmse_by_split as rmse_per_split
 from reelrank.operators.factors import usable_factors
-from reelrank.plans import collaborative, content, stored
+from reelrank.plans import collaborative, content, diverse, evaluation, stored, two_stage
 from reelrank.session import job_dir
 from reelrank.sources.tables import read_table
 from reelrank.storage import write_table
@@ -137,6 +137,11 @@ def approx_similar_movies(spark, base_dir):
     return content.approx_similar_movies(_t(spark, base_dir, "movies"))
 
 
+def recommend_diverse(spark, base_dir):
+    """Content recommendations that don't repeat each other."""
+    return diverse.recommend_diverse(_t(spark, base_dir, "movies"), _t(spark, base_dir, "title_requests"))
+
+
 # --- texts and tags ----------------------------------------------------------------
 
 def latest_movie_texts(spark, base_dir):
@@ -400,3 +405,29 @@ def recommend_users_for_movies(spark, base_dir):
     recs, _ = collaborative.recommend_users_for_movies(_t(spark, base_dir, "movies"),
                                                        _t(spark, base_dir, "ratings"))
     return _write(recs, "recommend_users_for_movies")
+
+
+def recommend_two_stage(spark, base_dir):
+    """Neighbours of liked movies, ranked by predicted rating."""
+    recs, _ = two_stage.recommend_two_stage(_t(spark, base_dir, "ratings"), _t(spark, base_dir, "movies"),
+                                            similar_movies_all(spark, base_dir))
+    return _write(recs, "recommend_two_stage")
+
+
+def recommend_by_co_ratings(spark, base_dir):
+    """Movies that the same people rated like those a user rated; the neighbour table is kept."""
+    clean = _write(_clean(spark, base_dir).select("user_id", "movie_id", "rating"), "ratings_current")
+    neighbours = _write(co_ratings.co_rating_neighbours(clean), "co_rating_neighbours")
+    return _write(co_ratings.recommend_from_neighbours(clean, neighbours), "recommend_by_co_ratings")
+
+
+# --- experiments -----------------------------------------------------------------------------
+
+def compare_recommenders(spark, base_dir):
+    """Which ranks held-out favourites higher: similarity of content, or predicted ratings."""
+    return evaluation.compare_recommenders(_t(spark, base_dir, "ratings"), _t(spark, base_dir, "movies"))
+
+
+def backtest_by_year(spark, base_dir):
+    """How well each year's ratings could have been predicted when it began."""
+    return evaluation.backtest_by_year(_t(spark, base_dir, "ratings"))
