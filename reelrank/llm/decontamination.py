@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.tables import read_table, stored
 from reelrank.llm.words import ALNUM, in_slices, shingles, split_words
+from reelrank.llm.workers import returns_memory
 
 WINDOW = 10
 LEAD = 3
@@ -222,7 +223,7 @@ def search_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
         items = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
         test = spark.sparkContext.broadcast(
             TestSuffixes.of([r.item_id for r in items], [r.text for r in items], window))
-        docs = docs.mapInArrow(_search_task(test, window, part > 0), f"{schema}, {FOUND_TYPES}")
+        docs = docs.mapInArrow(returns_memory(_search_task(test, window, part > 0)), f"{schema}, {FOUND_TYPES}")
         if part < parts - 1:
             docs = stored(docs, "searched")
     return docs

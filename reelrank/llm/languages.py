@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.tables import read_table
+from reelrank.llm.workers import returns_memory
 
 SAMPLE_DOCS = 400  # labelled documents per language, about
 DICTIONARY_BYTES = 96 << 10
@@ -104,7 +105,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes],
     """
     docs = docs.drop("lang_pred", "score", "margin", "accepted")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(_classify(dictionaries, min_margin),
+    return docs.mapInArrow(returns_memory(_classify(dictionaries, min_margin)),
                            f"{schema}, lang_pred string, score double, margin double, accepted boolean")
 
 

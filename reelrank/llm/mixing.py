@@ -108,33 +108,35 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     def block(pass_: Column) -> Column:
         return F.pmod(F.shiftright(place(pass_), 20), F.col("_blocks")).cast("int")
 
-    planned = sized.join(plan.drop("tokens"), F.col("source").eqNullSafe(F.col("_source")))
     last = block(F.col("_whole"))
-    # how far the rest of the budget reaches into the blocks of the last pass
-    sums = (planned.where("_rest > 0").select("_source", "_rest", "_tokens", last.alias("_block"))
-            .groupBy("_source", "_block").agg(F.sum("_tokens").alias("n"), F.first("_rest").alias("_rest")))
+    # how far the rest of the budget reaches into the last pass: the block that it ends in, and the document there
+    short = (sized.select("doc_id", "source", "_tokens").join(plan.drop("tokens"), F.col("source").eqNullSafe(F.col("_source")))
+             .where("_rest > 0").select("_source", "_rest", "_tokens", "doc_id", last.alias("_block"),
+                                        place(F.col("_whole")).alias("_place")))
+    sums = short.groupBy("_source", "_block").agg(F.sum("_tokens").alias("n"), F.first("_rest").alias("_rest"))
     upto = F.sum("n").over(Window.partitionBy("_source").orderBy("_block"))
     cuts = stored(sums.withColumn("before", upto - F.col("n")).where(F.col("before") + F.col("n") > F.col("_rest"))
                   .groupBy("_source").agg(F.min(F.struct("_block", "before")).alias("_cut"))
-                  .withColumnRenamed("_source", "_cut_source"), "cuts")
-    planned = (planned.withColumn("_last", F.when(F.col("_rest") > 0, last))
-               .join(cuts, F.col("source").eqNullSafe(F.col("_cut_source")), "left"))
-
-    def seen(pass_: Column) -> Column:
-        return F.struct(pass_.cast("int").alias("pass"), block(pass_).alias("block"), place(pass_).alias("order"),
-                        F.col("_tokens").alias("tokens"), F.col("_weight").alias("weight"))
-
-    whole = (planned.where("_whole > 0")
-             .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_whole") - 1)))
-             .select(*own, seen(F.col("_pass")).alias("_mix")))
-    part = planned.where(F.col("_rest") > 0)
-    full_blocks = part.where(F.col("_cut").isNull() | (F.col("_last") < F.col("_cut._block")))
-    in_order = Window.partitionBy("source").orderBy(place(F.col("_whole")), "doc_id")
-    cut_block = (part.where(F.col("_last") == F.col("_cut._block"))
-                 .withColumn("_before", F.col("_cut.before") + F.sum("_tokens").over(in_order) - F.col("_tokens"))
-                 .where(F.col("_before") < F.col("_rest")))
-    return whole.unionByName(full_blocks.select(*own, seen(F.col("_whole")).alias("_mix"))).unionByName(
-        cut_block.select(*own, seen(F.col("_whole")).alias("_mix")))
+                  .select(F.col("_source").alias("_cut_source"), "_cut.*"), "cuts")
+    in_order = Window.partitionBy("_source").orderBy("_place", "doc_id")
+    ends = stored(short.join(cuts.withColumnRenamed("_block", "_cut_block"),
+                             F.col("_source").eqNullSafe(F.col("_cut_source")) & (F.col("_block") == F.col("_cut_block")))
+                  .withColumn("_before", F.col("before") + F.sum("_tokens").over(in_order) - F.col("_tokens"))
+                  .where(F.col("_before") < F.col("_rest"))
+                  .groupBy("_source").agg(F.max(F.struct("_place", "doc_id")).alias("_end"))
+                  .withColumnRenamed("_source", "_end_source"), "ends")
+    plan = stored(plan.drop("tokens").join(cuts.drop("before"), F.col("_source").eqNullSafe(F.col("_cut_source")), "left")
+                  .join(ends, F.col("_source").eqNullSafe(F.col("_end_source")), "left")
+                  .select("_source", "_weight", "_blocks", "_whole", "_rest", "_block", "_end"), "mixing_plan")
+
+    reached = (F.col("_rest") > 0) & (F.col("_block").isNull() | (last < F.col("_block")) | (last == F.col("_block")) & F.coalesce(
+        F.struct(place(F.col("_whole")).alias("_place"), F.col("doc_id")) <= F.col("_end"), F.lit(False)))
+    pass_ = F.col("_pass")
+    return (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("_passes", F.col("_whole") + reached.cast("int")).where("_passes > 0")
+            .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
+            .select(*own, F.struct(pass_.cast("int").alias("pass"), block(pass_).alias("block"), place(pass_).alias("order"),
+                                   F.col("_tokens").alias("tokens"), F.col("_weight").alias("weight")).alias("_mix")))
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

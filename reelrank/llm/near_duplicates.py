@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.components import connected_components
 from reelrank.llm.tables import read_table, stored
 from reelrank.llm.words import NOT_SPACE, in_slices, mix, shingles, split_words
+from reelrank.llm.workers import returns_memory
 
 MISSED = 1e-10
 BLOCK_SETS = 512  # sets of a block, and n-grams in all of them
@@ -241,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     keys = _keys_needed(percent / 100)
     sketches = stored(docs.mapInArrow(
-        _sketch(size, keys), "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"), "sketches")
+        returns_memory(_sketch(size, keys)), "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"), "sketches")
     classes = (sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
                .groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"),
                                       F.first("keys").alias("keys")))
@@ -264,7 +265,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
              .agg(F.bitmap_construct_agg(F.col("slot") % _BITMAP).alias("bits")))
     bitmaps = spark.sparkContext.broadcast({r.bucket: bytes(r.bits) for r in marks.collect()})  # 8 MB at most
     sets = (docs.withColumn("slot", slot).where(F.col("doc_id").isNotNull())
-            .mapInArrow(_needed_sets(size, bitmaps), "doc_id bigint, grams binary"))
+            .mapInArrow(returns_memory(_needed_sets(size, bitmaps)), "doc_id bigint, grams binary"))
     # a document's block meets every block of its cell
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = (seats.select("key", "doc_id", "block", other.alias("other"))

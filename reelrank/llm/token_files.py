@@ -3,19 +3,17 @@
 A file row holds the ids of whole documents, cut into blocks of ``BLOCK_IDS`` ids. Each
 block is coded on its own: its model starts afresh, and it has a checksum. For the next
 id the model mixes three predictions: the id that last followed the two before it
-(order 2), the one that last followed the last id (order 1), and how frequent each id is
-in the row (order 0, a table at the row's start). How much of the probability goes to each
-adapts, by how reliable the first two have been lately. The mixed distribution drives a
-range coder with 24-bit digits.
+(order 2), the one that last followed the last id (order 1), and the ids that the block has
+held so far (order 0), with a share for new ones. How much of the probability goes to each
+adapts: to how reliable the first two have been lately, and to how many ids were new. The
+mixed distribution drives a range coder with 24-bit digits.
 
 All blocks of a row are coded side by side, one id of each at a time, as NumPy arrays.
 
 Rows are stored as Parquet, so that Spark's writers and readers give atomic results on any
-file system. Layout of ``payload``, little-endian: the number of blocks n (uint32) and of
-distinct ids m, and the bytes of the table that follows (uint32 each); the table, compressed by
-zlib: the m ids, each less the one before it, and their m frequencies (uint32); for each block
-its number of ids, of digits, and the crc32 of its ids as uint32 (n times three uint32); all
-digits in order of blocks, 3 bytes each.
+file system. Layout of ``payload``, little-endian: the number of blocks n (uint32); for each
+block its number of ids and of digits, the crc32 of its ids, and its largest id plus one, as
+uint32 (n times four uint32); all digits in order of blocks, 3 bytes each.
 """
 
 from __future__ import annotations
@@ -33,13 +31,14 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.tables import read_table
 from reelrank.llm.words import in_slices
+from reelrank.llm.workers import returns_memory
 from reelrank.session import job_dir
 
 END_ID = 2
 BLOCK_IDS = 4096
 ROW_IDS = 1 << 22  # ids of a file row, or one document if that is longer
 SLOTS = 4096  # of a block's table of order-2 predictions, and of that of order 1
-FREQUENCY_BITS = 18  # of the table of id frequencies
+SHARE_SIZE = 1 << 18  # of one part of the split between the predictions, in the coder's units
 SHARE_BITS = 6  # of the split between the three predictions
 FILE_SCHEMA = ("part int, row int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, payload binary")
 
@@ -78,42 +77,60 @@ class BlockModel:
         self.last[0, :n] = ids
 
 
-def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids and frequencies of at least 1 that add up to 1 << FREQUENCY_BITS."""
-    distinct, counts = np.unique(ids, return_counts=True)
-    total = 1 << FREQUENCY_BITS
-    share = 1 + np.floor(counts * ((total - len(distinct)) / max(1, counts.sum()))).astype(np.int64)
-    if len(share):
-        share[np.argmax(share)] += total - share.sum()
-    return distinct.astype(np.int64), share
+class BlockIds:
+    """Order-0 predictions of many blocks at once: equal parts for ids met before, the rest for new ones."""
+
+    def __init__(self, bounds: np.ndarray):
+        self.bounds = bounds  # all ids of a block are below its bound
+        self.met = np.zeros(len(bounds), np.int64)
+        self.asked = np.zeros(len(bounds), np.int64)  # ids that the higher orders did not predict
+
+    def split(self, n: int, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the first n blocks and ``size`` units: the width of a known id, that of a new one, and where those begin."""
+        met, bounds = self.met[:n], self.bounds[:n]
+        new = np.maximum(size * (met + 1) // (self.asked[:n] + 2), bounds)
+        new = np.where(met > 0, np.minimum(new, size - met), size)
+        return (size - new) // np.maximum(met, 1), new // bounds, size - new
+
+    def learn(self, n: int, asked: np.ndarray, new: np.ndarray) -> None:
+        self.asked[:n] += asked
+        self.met[:n] += new
+
+
+def _first_meetings(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each id of each block: its number among the block's distinct ids as they appear, and if it is new there."""
+    keys = blocks + (np.arange(len(blocks)) << 32)[:, None]
+    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    new = np.zeros(blocks.size, dtype=bool)
+    new[first] = True
+    new = new.reshape(blocks.shape)
+    return (np.cumsum(new, axis=1) - 1).ravel()[first][which.ravel()].reshape(blocks.shape), new
 
 
 def encode_row(ids: np.ndarray) -> bytes:
-    """Code an array of ids; they must be below 2**31 and have at most 2**17 distinct values."""
-    distinct, share = _frequencies(ids)
-    if len(distinct) > 1 << FREQUENCY_BITS - 1:
-        raise ValueError("too many distinct ids in a row")
-    upto = np.concatenate(([0], np.cumsum(share)))
+    """Code an array of ids below ``SHARE_SIZE``."""
+    if len(ids) and ids.max() >= SHARE_SIZE:
+        raise ValueError("an id is too large")
     sizes = np.full(-(-len(ids) // BLOCK_IDS), BLOCK_IDS)
     if len(sizes):
         sizes[-1] = len(ids) - BLOCK_IDS * (len(sizes) - 1)
     blocks = np.zeros((len(sizes), BLOCK_IDS), np.int64)
     blocks.ravel()[:len(ids)] = ids
-    places = np.searchsorted(distinct, blocks)
-    model = BlockModel(len(sizes))
+    places, news = _first_meetings(blocks)
+    bounds = blocks.max(axis=1, initial=0) + 1
+    model, known = BlockModel(len(sizes)), BlockIds(bounds)
     low, span = np.zeros(len(sizes), np.uint64), np.full(len(sizes), (1 << 56) - 1, np.uint64)
     digits = np.zeros((BLOCK_IDS + 3, len(sizes)), np.uint32)
     given = np.zeros((BLOCK_IDS + 3, len(sizes)), dtype=bool)
-    steps = int(sizes.max(initial=0))
-    for step in range(steps):
+    for step in range(int(sizes.max(initial=0))):
         n = len(sizes) if step < sizes[-1] else len(sizes) - 1  # only the last block is shorter
-        now, place = blocks[:n, step], places[:n, step]
+        now, place, new = blocks[:n, step], places[:n, step], news[:n, step]
         second, first, a, b = model.predict(n)
-        rest = (1 << SHARE_BITS) - a - b
-        start = np.where(now == second, 0, np.where(now == first, a << FREQUENCY_BITS,
-                                                    (a + b << FREQUENCY_BITS) + rest * upto[place]))
-        width = np.where(now == second, a << FREQUENCY_BITS, np.where(now == first, b << FREQUENCY_BITS,
-                                                                      rest * share[place]))
+        wide, narrow, begin = known.split(n, ((1 << SHARE_BITS) - a - b) * SHARE_SIZE)
+        by_two, by_one = now == second, now == first
+        start = np.where(by_two, 0, np.where(by_one, a * SHARE_SIZE, (a + b) * SHARE_SIZE + np.where(
+            new, begin + now * narrow, place * wide)))
+        width = np.where(by_two, a * SHARE_SIZE, np.where(by_one, b * SHARE_SIZE, np.where(new, narrow, wide)))
         unit = span[:n] >> np.uint64(24)
         low[:n] += unit * start.astype(np.uint64)
         span[:n] = unit * width.astype(np.uint64)
@@ -122,6 +139,7 @@ def encode_row(ids: np.ndarray) -> bytes:
         low[:n] = np.where(out, (low[:n] & np.uint64(0xFFFFFFFF)) << np.uint64(24), low[:n])
         span[:n] = np.where(out, span[:n] << np.uint64(24), span[:n])
         model.learn(n, now, second, first)
+        known.learn(n, ~(by_two | by_one), new)
     for k in range(3):  # what is left in low
         digits[BLOCK_IDS + k], given[BLOCK_IDS + k] = low >> np.uint64(32), True
         low = (low & np.uint64(0xFFFFFFFF)) << np.uint64(24)
@@ -131,47 +149,47 @@ def encode_row(ids: np.ndarray) -> bytes:
         flat[over] &= 0xFFFFFF
         flat[over - 1] += 1
     sums = [zlib.crc32(block[:size].astype("<u4").tobytes()) for block, size in zip(blocks, sizes)]
-    table = zlib.compress(np.concatenate((np.diff(distinct, prepend=0), share)).astype("<u4").tobytes(), 6)
-    head = np.array([len(sizes), len(distinct), len(table)], "<u4").tobytes() + table
-    return head + np.stack((sizes, lengths, sums), 1).astype("<u4").tobytes() + flat.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
-
-
-def decode_row(payload: bytes) -> np.ndarray:
-    """The ids that ``encode_row`` coded; a damaged block raises ``ValueError``."""
-    n_blocks, n_distinct, n_table = np.frombuffer(payload, "<u4", 3).astype(int)
-    if not n_blocks:
+    return (np.array([len(sizes)], "<u4").tobytes() + np.stack((sizes, lengths, sums, bounds), 1).astype("<u4").tobytes()
+            + flat.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes())
+
+
+def decode_row(payload: bytes, first_block: int = 0, last_block: int | None = None) -> np.ndarray:
+    """The ids that ``encode_row`` coded, or those of some of its blocks; a damaged block raises ``ValueError``."""
+    n_blocks = int(np.frombuffer(payload, "<u4", 1)[0])
+    head = np.frombuffer(payload, "<u4", 4 * n_blocks, 4).reshape(-1, 4).astype(np.int64)
+    begins = np.cumsum(head[:, 1]) - head[:, 1]
+    chosen = slice(first_block, last_block)
+    sizes, lengths, sums, bounds = head[chosen].T
+    if not len(sizes):
         return np.zeros(0, np.int64)
-    table = np.frombuffer(zlib.decompress(payload[12:12 + n_table]), "<u4").astype(np.int64)
-    distinct, share = np.cumsum(table[:n_distinct]), table[n_distinct:]
-    upto = np.concatenate(([0], np.cumsum(share)))
-    place_of = np.repeat(np.arange(n_distinct), share)
-    at = 12 + n_table
-    sizes, lengths, sums = np.frombuffer(payload[at:at + 12 * n_blocks], "<u4").reshape(-1, 3).T.astype(np.int64)
-    packed = np.frombuffer(payload, np.uint8, offset=at + 12 * n_blocks).reshape(-1, 3).astype(np.uint64)
+    begin = int(begins[chosen][0])
+    packed = np.frombuffer(payload, np.uint8, 3 * int(lengths.sum()), 4 + 16 * n_blocks + 3 * begin).reshape(-1, 3).astype(np.uint64)
     digits = packed[:, 0] | packed[:, 1] << np.uint64(8) | packed[:, 2] << np.uint64(16)
     digits = np.concatenate((digits, np.zeros(3, np.uint64)))
-    next_ = np.cumsum(lengths) - lengths
+    next_ = begins[chosen] - begin
     # code: how far the coded number lies above low, in the units of span
     code = digits[next_] << np.uint64(32) | digits[next_ + 1] << np.uint64(8) | digits[next_ + 2] >> np.uint64(16)
     kept = digits[next_ + 2] & np.uint64(0xFFFF)  # the digit's part below span's units
     next_ += 3
-    model = BlockModel(n_blocks)
-    span = np.full(n_blocks, (1 << 56) - 1, np.uint64)
-    blocks = np.zeros((n_blocks, BLOCK_IDS), np.int64)
+    model, known, lane = BlockModel(len(sizes)), BlockIds(bounds), np.arange(len(sizes))
+    span = np.full(len(sizes), (1 << 56) - 1, np.uint64)
+    blocks = np.zeros((len(sizes), BLOCK_IDS), np.int64)
+    met = np.zeros((len(sizes), BLOCK_IDS + 1), np.int32)  # the distinct ids as they appeared
     for step in range(int(sizes.max())):
-        n = n_blocks if step < sizes[-1] else n_blocks - 1
+        n = len(sizes) if step < sizes[-1] else len(sizes) - 1
         second, first, a, b = model.predict(n)
-        rest = (1 << SHARE_BITS) - a - b
+        wide, narrow, begin_new = known.split(n, ((1 << SHARE_BITS) - a - b) * SHARE_SIZE)
         unit = span[:n] >> np.uint64(24)
         value = np.minimum(code[:n] // unit, (1 << 24) - 1).astype(np.int64)
-        share_at = value >> FREQUENCY_BITS
-        literal = (value - (a + b << FREQUENCY_BITS)) // rest
-        place = place_of[np.maximum(literal, 0)]
-        now = np.where(share_at < a, second, np.where(share_at < a + b, first, distinct[place]))
-        start = np.where(share_at < a, 0, np.where(share_at < a + b, a << FREQUENCY_BITS,
-                                                   (a + b << FREQUENCY_BITS) + rest * upto[place]))
-        width = np.where(share_at < a, a << FREQUENCY_BITS, np.where(share_at < a + b, b << FREQUENCY_BITS,
-                                                                     rest * share[place]))
+        by_two, by_one = value < a * SHARE_SIZE, value < (a + b) * SHARE_SIZE
+        above = np.maximum(value - (a + b) * SHARE_SIZE, 0)
+        new = ~by_one & (above >= begin_new)
+        place = np.minimum(above // np.maximum(wide, 1), BLOCK_IDS)
+        fresh = (above - begin_new) // narrow
+        now = np.where(by_two, second, np.where(by_one, first, np.where(new, fresh, met[lane[:n], place])))
+        start = np.where(by_two, 0, np.where(by_one, a * SHARE_SIZE, (a + b) * SHARE_SIZE + np.where(
+            new, begin_new + fresh * narrow, place * wide)))
+        width = np.where(by_two, a * SHARE_SIZE, np.where(by_one, b * SHARE_SIZE, np.where(new, narrow, wide)))
         code[:n] -= unit * start.astype(np.uint64)
         span[:n] = unit * width.astype(np.uint64)
         out = span[:n] < 1 << 32
@@ -181,6 +199,8 @@ def decode_row(payload: bytes) -> np.ndarray:
         span[:n] = np.where(out, span[:n] << np.uint64(24), span[:n])
         next_[:n] += out
         model.learn(n, now, second, first)
+        met[lane[:n], np.where(new, known.met[:n], BLOCK_IDS)] = now  # the last place is never read
+        known.learn(n, ~by_one, new)
         blocks[:n, step] = now
     for block, size, expected in zip(blocks, sizes, sums):
         if zlib.crc32(block[:size].astype("<u4").tobytes()) != expected:
@@ -193,7 +213,8 @@ class WordTokenizer:
 
     Byte-level BPE never joins a word to the space after it, so a text's ids are those of its
     parts cut before each space. The exception is a space with white space on both sides, or
-    after white space at the end; texts with one are encoded in one piece.
+    after white space at the end; texts with one, or with the name of a special token, are encoded
+    in one piece.
     """
 
     REMEMBERED = 300_000
@@ -204,7 +225,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -212,7 +233,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian uint32."""
-        whole = {i for i, text in enumerate(texts) if self.UNSAFE.search(text)}
+        whole = {i for i, text in enumerate(texts) if self.UNSAFE.search(text) or any(name in text for name in self.special)}
         words = [[] if i in whole else text.split(" ") for i, text in enumerate(texts)]
         if len(self.known) > self.REMEMBERED:
             self.known.clear()
@@ -262,7 +283,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_write_task(definition, end_id), FILE_SCHEMA).write.parquet(path))
+     .mapInArrow(returns_memory(_write_task(definition, end_id)), FILE_SCHEMA).write.parquet(path))
 
 
 def _read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,7 +307,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     order = Window.orderBy("part", "row")  # a row for each four million ids
     starts = files.select("part", "row", (F.sum("n_ids").over(order) - F.col("n_ids")).alias("before"))
-    return (files.mapInArrow(_read_task, "part int, row int, doc_id bigint, offset bigint, ids binary")
+    return (files.mapInArrow(returns_memory(_read_task), "part int, row int, doc_id bigint, offset bigint, ids binary")
             .join(starts, ["part", "row"]).select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "ids"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reelrank.llm import languages, mixing, scoring, token_files, warc
 
-TEXTS = [(5, "The rain  fell. It's 10 o'clock\n\n now  \n"), (1, None), (3, ""), (2, "été <|endoftext|> x" * 40), (9, "a " * 3000),
+TEXTS = [(5, "The rain  fell. It's 10 o'clock\n\n now  \n"), (1, None), (3, ""), (2, "été <|endoftext|> x" * 40), (9, "a " * 3000), (6, "a  <|endoftext|> b <|endoftext|>"),
          (5, "again"), (None, "no id")]
 
 
@@ -28,7 +28,10 @@ def test_coded_ids_come_back(ids):
     payload = token_files.encode_row(np.array(ids, np.int64))
     assert token_files.decode_row(payload).tolist() == ids
     if ids:
-        checksum = 12 + int(np.frombuffer(payload, "<u4", 3)[2]) + 8
+        last = (len(ids) - 1) // token_files.BLOCK_IDS
+        assert token_files.decode_row(payload, last).tolist() == ids[last * token_files.BLOCK_IDS:]  # needs no other block
+        assert token_files.decode_row(payload, 0, 1).tolist() == ids[:token_files.BLOCK_IDS]
+        checksum = 4 + 8
         with pytest.raises(ValueError):
             token_files.decode_row(payload[:checksum] + bytes([payload[checksum] ^ 1]) + payload[checksum + 1:])
 
@@ -38,13 +41,12 @@ def test_token_files(spark, docs, monkeypatch):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = sorted((str(d), len(ids := tokenizer.encode(t or "", add_special_tokens=False).ids + [2]),
                    zlib.crc32(np.array(ids, "<u4").tobytes())) for d, t in TEXTS)
     rows = token_files.tokenized(docs).collect()
     assert sorted((str(r.doc_id), r.n_tokens, r.ids_crc32) for r in rows) == want
     in_order = sorted(rows, key=lambda r: r.start)
-    assert [r.doc_id for r in in_order] == [None, 1, 2, 3, 5, 5, 9]
+    assert [r.doc_id for r in in_order] == [None, 1, 2, 3, 5, 5, 6, 9]
     assert [r.start for r in in_order] == [sum(r.n_tokens for r in in_order[:i]) for i in range(len(in_order))]
     assert token_files.tokenized(docs.limit(0)).count() == 0
 
