@@ -4,7 +4,9 @@ A language's model is a zstandard dictionary of raw content: sample text of that
 language. A text compresses best with the dictionary whose words and letter groups it
 shares, so the language with the smallest output wins. Texts are compressed in pieces,
 each against the plain dictionary; within one long frame a text would soon serve as its
-own dictionary and hide the difference. Case is ignored. A text is rejected if the runner-up is too close.
+own dictionary and hide the difference. Each piece is compressed with a copy of itself behind it: the copy costs
+next to nothing, and lets a text of a few words shrink at all, which the format otherwise stores as it is.
+Case is ignored. A text is rejected if the runner-up is too close.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ DICTIONARY_BYTES = 96 << 10
 PIECE = 8192  # bytes of text compressed at once
 LEVEL = 6
 MIN_MARGIN = 0.002  # of the smallest size
-EVIDENCE_BYTES = 100  # a shorter text hardly compresses, so a narrow margin says nothing against it
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -68,14 +69,14 @@ def _classify(dictionaries, min_margin: float):
                     rows.append(("und", 0.0, 0.0, False))
                     continue
                 data = text.lower().encode()
-                pieces = [data[i:i + PIECE] for i in range(0, len(data), PIECE)]
+                pieces = [2 * data[i:i + PIECE] for i in range(0, len(data), PIECE)]
                 sizes = np.array([sum(len(coder.compress(p)) for p in pieces) for coder in coders])
                 order = np.argsort(sizes, kind="stable")
                 best = sizes[order[0]]
                 margin = float(sizes[order[1]] - best) / best if len(langs) > 1 else 1.0
                 # each byte saved doubles the odds
                 odds = np.exp2(-np.minimum(sizes - best, 1000.0))
-                rows.append((langs[order[0]], float(1 / odds.sum()), margin, margin >= min_margin or len(data) < EVIDENCE_BYTES))
+                rows.append((langs[order[0]], float(1 / odds.sum()), margin, margin >= min_margin))
             names = ["lang_pred", "score", "margin", "accepted"]
             types = [pa.string(), pa.float64(), pa.float64(), pa.bool_()]
             columns = list(zip(*rows)) or [[]] * 4
@@ -99,9 +100,9 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes],
     ``docs``: text and any further columns; those named like a result are replaced. Added:
     lang_pred; score, from 0 to 1, the winner's part of the odds; margin, by how much the
     runner-up's output is larger than the smallest; accepted, false if that is below
-    ``min_margin`` and the text has ``EVIDENCE_BYTES`` or more. A null text, or one without a letter, is ``und`` and not accepted, and
-    so is every text if there are no dictionaries. Equal sizes go to the first
-    of the dictionaries.
+    ``min_margin``. A null text, or one without a letter, is ``und`` and not accepted, and
+    so is every text if there are no dictionaries. Equal sizes go to the first of the
+    dictionaries, and are not accepted.
     """
     docs = docs.drop("lang_pred", "score", "margin", "accepted")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
