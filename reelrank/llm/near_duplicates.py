@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 from reelrank.llm.components import connected_components
 from reelrank.llm.tables import read_table, stored
 from reelrank.llm.words import NOT_SPACE, in_slices, mix, shingles, split_words
-from reelrank.llm.workers import returns_memory
+from reelrank.llm.workers import return_memory, returns_memory
 
 MISSED = 1e-10
+LARGE_CELL = 4 << 20  # bytes of sets, after which a worker returns the memory of a search
 BLOCK_SETS = 512  # sets of a block, and n-grams in all of them
 BLOCK_GRAMS = 1 << 20
 FAN_OUT = 8
@@ -219,6 +220,9 @@ def _search_cell(percent: int):
             links = dual_search(trees[0], trees[0], percent, 0)
         else:
             links = dual_search(trees[0], trees[1], percent, len(orders[0]))
+        del trees
+        if rows["grams"].map(len).sum() > LARGE_CELL:
+            return_memory()
         return pd.DataFrame({"a": ids[[x for x, _ in links]] if links else np.zeros(0, np.int64),
                              "b": ids[[y for _, y in links]] if links else np.zeros(0, np.int64)})
 

@@ -36,9 +36,10 @@ from reelrank.session import job_dir
 
 END_ID = 2
 BLOCK_IDS = 4096
-ROW_IDS = 1 << 22  # ids of a file row, or one document if that is longer
+ROW_IDS = 1 << 21  # ids of a file row, or one document if that is longer
 SLOTS = 4096  # of a block's table of order-2 predictions, and of that of order 1
 SHARE_SIZE = 1 << 18  # of one part of the split between the predictions, in the coder's units
+TEXT_AT_ONCE = 1 << 20  # bytes of text that are tokenized together
 SHARE_BITS = 6  # of the split between the three predictions
 FILE_SCHEMA = ("part int, row int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, payload binary")
 
@@ -99,12 +100,13 @@ class BlockIds:
 
 def _first_meetings(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each id of each block: its number among the block's distinct ids as they appear, and if it is new there."""
-    keys = blocks + (np.arange(len(blocks)) << 32)[:, None]
-    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-    new = np.zeros(blocks.size, dtype=bool)
-    new[first] = True
-    new = new.reshape(blocks.shape)
-    return (np.cumsum(new, axis=1) - 1).ravel()[first][which.ravel()].reshape(blocks.shape), new
+    places, news = np.empty(blocks.shape, np.int16), np.empty(blocks.shape, dtype=bool)
+    for block, place, new in zip(blocks, places, news):
+        _, first, which = np.unique(block, return_index=True, return_inverse=True)
+        new[:] = False
+        new[first] = True
+        place[:] = (np.cumsum(new) - 1)[first][which]
+    return places, news
 
 
 def encode_row(ids: np.ndarray) -> bytes:
@@ -114,17 +116,17 @@ def encode_row(ids: np.ndarray) -> bytes:
     sizes = np.full(-(-len(ids) // BLOCK_IDS), BLOCK_IDS)
     if len(sizes):
         sizes[-1] = len(ids) - BLOCK_IDS * (len(sizes) - 1)
-    blocks = np.zeros((len(sizes), BLOCK_IDS), np.int64)
+    blocks = np.zeros((len(sizes), BLOCK_IDS), np.int32)
     blocks.ravel()[:len(ids)] = ids
     places, news = _first_meetings(blocks)
-    bounds = blocks.max(axis=1, initial=0) + 1
+    bounds = blocks.max(axis=1, initial=0).astype(np.int64) + 1
     model, known = BlockModel(len(sizes)), BlockIds(bounds)
     low, span = np.zeros(len(sizes), np.uint64), np.full(len(sizes), (1 << 56) - 1, np.uint64)
     digits = np.zeros((BLOCK_IDS + 3, len(sizes)), np.uint32)
     given = np.zeros((BLOCK_IDS + 3, len(sizes)), dtype=bool)
     for step in range(int(sizes.max(initial=0))):
         n = len(sizes) if step < sizes[-1] else len(sizes) - 1  # only the last block is shorter
-        now, place, new = blocks[:n, step], places[:n, step], news[:n, step]
+        now, place, new = blocks[:n, step].astype(np.int64), places[:n, step], news[:n, step]
         second, first, a, b = model.predict(n)
         wide, narrow, begin = known.split(n, ((1 << SHARE_BITS) - a - b) * SHARE_SIZE)
         by_two, by_one = now == second, now == first
@@ -173,7 +175,7 @@ def decode_row(payload: bytes, first_block: int = 0, last_block: int | None = No
     next_ += 3
     model, known, lane = BlockModel(len(sizes)), BlockIds(bounds), np.arange(len(sizes))
     span = np.full(len(sizes), (1 << 56) - 1, np.uint64)
-    blocks = np.zeros((len(sizes), BLOCK_IDS), np.int64)
+    blocks = np.zeros((len(sizes), BLOCK_IDS), np.int32)
     met = np.zeros((len(sizes), BLOCK_IDS + 1), np.int32)  # the distinct ids as they appeared
     for step in range(int(sizes.max())):
         n = len(sizes) if step < sizes[-1] else len(sizes) - 1
@@ -256,7 +258,7 @@ def _write_task(definition, end_id: int):
         tokenizer, end = WordTokenizer(definition.value), np.array([end_id], "<u4").tobytes()
         part, number, docs, ids, held = TaskContext.get().partitionId(), 0, [], [], 0
         for whole in batches:
-            for batch in in_slices(whole, "text"):
+            for batch in in_slices(whole, "text", TEXT_AT_ONCE):
                 texts = [text or "" for text in batch.column("text").to_pylist()]
                 for doc, coded in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
                     docs.append(doc)
@@ -305,7 +307,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` is the number of ids of all documents before this one.
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
-    order = Window.orderBy("part", "row")  # a row for each four million ids
+    order = Window.orderBy("part", "row")  # a row for each two million ids
     starts = files.select("part", "row", (F.sum("n_ids").over(order) - F.col("n_ids")).alias("before"))
     return (files.mapInArrow(returns_memory(_read_task), "part int, row int, doc_id bigint, offset bigint, ids binary")
             .join(starts, ["part", "row"]).select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "ids"))
