@@ -25,8 +25,11 @@ from pyspark.sql import types as T
 from reelrank.operators.ranking import top_k_per_group
 
 # A block travels as one packed row. Each item block is sent once to every
-# query block, so large query blocks keep the copies of the item table few.
+# query block, so large query blocks keep the copies of the item table few;
+# they are smaller where there would be too few cells to keep all cores busy.
 QUERY_BLOCK = 16384
+LEAST_QUERY_BLOCK = 1024
+CELLS_PER_CORE = 3
 ITEM_BLOCK = 4096
 SCORED_AT_ONCE = 512  # query rows per matrix product; bounds a cell's score matrix
 SCORE_DECIMALS = 6
@@ -83,7 +86,8 @@ def _cell_top_k(queries: pd.DataFrame, items: pd.DataFrame,
             if k <= 0:
                 continue
             # items are sorted by id, so a stable sort on -score breaks ties by id
-            best = np.argsort(-row, kind="stable")[:k]
+            near = np.flatnonzero(row >= np.partition(row, -k)[-k])
+            best = near[np.argsort(-row[near], kind="stable")[:k]]
             out_q.append(np.full(k, q_ids[first + n]))
             out_i.append(i_ids[best])
             out_s.append(row[best])
@@ -113,7 +117,7 @@ def _pack(rows: DataFrame, id_col: str, block_col: str, blocks: int, *more: str)
 
 def top_k_by_dot(queries: DataFrame, items: DataFrame, exclude: DataFrame | None = None,
                  k: int | None = None, decimals: int | None = SCORE_DECIMALS,
-                 query_block: int = QUERY_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+                 query_block: int | None = None, item_block: int = ITEM_BLOCK) -> DataFrame:
     """Per query, the top-k items by dot product, ties by item id.
 
     Scores are rounded to ``decimals`` before ranking (None keeps them exact).
@@ -132,8 +136,11 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, exclude: DataFrame | None
     n_i = items.count()
     if n_q == 0 or n_i == 0:
         return spark.createDataFrame([], "qid bigint, position int, item_id bigint, score double")
-    bq = max(1, math.ceil(n_q / query_block))
     bi = max(1, math.ceil(n_i / item_block))
+    if query_block is None:
+        even = n_q * bi // (CELLS_PER_CORE * spark.sparkContext.defaultParallelism)
+        query_block = min(max(even, LEAST_QUERY_BLOCK), QUERY_BLOCK)
+    bq = max(1, math.ceil(n_q / query_block))
 
     no_pair = [F.lit(None).cast("long").alias("qid"), F.lit(None).cast("long").alias("excl_item")]
     q_rows = _pack(queries, "qid", "qb", bq, "k").select(

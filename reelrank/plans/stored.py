@@ -24,7 +24,10 @@ def recommend_for_users_stored(ratings: DataFrame, movies: DataFrame, factors: D
     users = (ratings.select(F.col("user_id").alias("id")).distinct()
              .join(factors, "id").select(F.col("id").alias("qid"), "vec"))
     items = factors.join(movies.select(F.col("movie_id").alias("id")), "id", "left_semi")
-    seen = ratings.select(F.col("user_id").alias("qid"), F.col("movie_id").alias("item_id")).distinct()
+    # most rated pairs have a side without factors and exclude nothing
+    seen = (ratings.select(F.col("user_id").alias("qid"), F.col("movie_id").alias("item_id"))
+            .join(users.select("qid"), "qid", "left_semi")
+            .join(items.select(F.col("id").alias("item_id")), "item_id", "left_semi").distinct())
     ranked = recommend_from_vectors(users, items, seen, k)
     return ranked.select(F.col("qid").alias("user_id"), "position",
                          F.col("item_id").alias("movie_id"), "score")
