@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C55  # odd, so that it has an inverse modulo 2**64
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18  # bytes hashed at once; with the size of slices it bounds what a worker needs
 
 
 def _lower_ascii() -> np.ndarray:
@@ -136,7 +136,7 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     return mix(total), out_bounds
 
 
-def in_slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def in_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece holds about ``limit`` bytes of text, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes, dtype=np.int64)
