@@ -46,6 +46,32 @@ def test_articles_of_others_stay_out(tree, names):
     assert article_text(page, tree) == f"{LONG}\n{LONG}"
 
 
+def test_captions_formulas_and_links_of_an_article_stay(tree):
+    page = (f"<article><h1>Tides</h1><p>{LONG}</p><figure><img src=a.png><figcaption>The harbour at noon</figcaption></figure>"
+            "<p>The height is <math><mi>h</mi><mo>=</mo><msup><mi>t</mi><mn>2</mn></msup>"
+            "<annotation encoding='application/x-tex'>h=t^2</annotation></math> at first, as everyone on the quay knows.</p>"
+            "<ul><li><a href=/1>Tables of the tides</a></li><li><a href=/2>A map of all moorings</a></li><li><a href=/3>Charts</a></li></ul>"
+            f"<p>{LONG}</p></article>")
+    assert article_text(page, tree).split("\n") == [
+        "Tides", LONG, "The harbour at noon", "The height is h=t2 at first, as everyone on the quay knows.",
+        "Tables of the tides", "A map of all moorings", "Charts", LONG]
+
+
+def test_short_parts_of_an_article_stay(tree):
+    page = f"<nav><a href=/>Home</a></nav><article><h1>Tides</h1><p>By Ann</p><p>{LONG}</p><p><a href=/t>Tables</a></p><p>End.</p></article>"
+    assert article_text(page, tree).split("\n") == ["Tides", "By Ann", LONG, "Tables", "End."]
+
+
+@pytest.mark.parametrize("page", [
+    "<form action=/><nav><a href=/>Home</a></nav><article><p>{0}</p><p>{0}</p></article><footer>Press</footer></form>",
+    "<form action=/><div class=menu><a href=/>Home</a></div><div><p>{0}</p><p>{0}</p></div></form>",
+    "<form action=/><header>Harbour</header><div><p>{0}</p><p>{0}</p></div></form>",
+    "<a href=/>Home</a><p><a href=/n>News</a></p><form action=/><p>{0}</p><p>{0}</p></form>",
+    "<div><p>{0}</p><p>{0}</p></div><form>Your name <input> Tell us what you think of this page and of the harbour <input></form>"])
+def test_a_form_around_the_page_is_no_form_of_fields(tree, page):
+    assert article_text(page.format(LONG), tree) == f"{LONG}\n{LONG}"
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "<p class='", "</p></div>", "a < b", "<script>x", "<!--", "<" * 20_000, "<a b='" * 5000])
 def test_broken_pages_do_not_fail(page):
     text_blocks(page)
