@@ -24,7 +24,9 @@ from reelrank.llm.tables import read_table
 from reelrank.session import job_dir
 
 LEAST_REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 30_000
+RECORDS_PER_FILE = 30_000  # at most, and fewer of large pages
+FILE_BYTES = 64 << 20  # of records in a file before compression, on average
+PIECE_BYTES = 64 << 10  # of a compressed file unpacked at a time
 BATCH_BYTES = 8 << 20
 _LINE = "\r\n"
 RECORDS = ("record_id string, type string, concurrent_to string, refers_to string, url string, date string, "
@@ -46,11 +48,14 @@ def write_captures(pages: DataFrame, path: str) -> None:
     ``pages``: page_id, url and html; other columns are not read. A null html is an empty
     payload, a null url is left out of the headers. Of pages with equal payloads of at least
     ``LEAST_REVISIT_BYTES``, that with the largest page_id is stored; the others refer to it.
+    Files hold about ``FILE_BYTES`` of records, as many as fit by the mean size of a page.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), html.alias("html"),
                          F.regexp_replace("url", r"[\x00-\x20]+", "%20").alias("url")).withColumns({
                              "size": F.octet_length("html"), "sha1": F.sha1(F.col("html").cast("binary"))})
+    mean = pages.agg(F.avg("size")).first()[0] or 0
+    per_file = max(3, min(RECORDS_PER_FILE, int(3 * FILE_BYTES / (mean + 1000))))
     stored_as = (pages.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy(F.col("sha1").alias("key"))
                  .agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     # small payloads are never looked up; a key of their own keeps them from meeting in one task
@@ -84,25 +89,53 @@ def write_captures(pages: DataFrame, path: str) -> None:
         WARC_Concurrent_To=record_id("response"), Content_Type="application/warc-fields", **common)
     (pages.select(F.explode(F.array(request, response, metadata)).alias("value"))
      .write.option("lineSep", _LINE * 2).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", per_file).text(path))
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """A file's content in pieces, whether it is plain, one gzip member or many."""
+    if data[:2] != b"\x1f\x8b":
+        yield data
+        return
+    member, whole = zlib.decompressobj(31), memoryview(data)
+    for at in range(0, len(data), PIECE_BYTES):
+        piece = whole[at:at + PIECE_BYTES]
+        while piece:
+            yield member.decompress(piece)
+            piece = member.unused_data
+            if member.eof:
+                member = zlib.decompressobj(31)
 
 
 def parse_records(data: bytes) -> Iterator[tuple]:
-    """The records of one archive file, compressed or not, in the order of ``RECORDS``."""
-    at = 0
-    if data[:2] == b"\x1f\x8b":
-        parts = []
-        while data:
-            member = zlib.decompressobj(31)
-            parts.append(member.decompress(data))
-            data = member.unused_data
-        data = b"".join(parts)
-    while (start := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", start)
-        lines = data[start:end].decode("utf-8", "replace").split(_LINE)[1:]
+    """The records of one archive file, compressed or not, in the order of ``RECORDS``.
+
+    Only the record being read is held unpacked. A file that ends within a record is an error.
+    """
+    pieces, held, at = _unpacked(data), bytearray(), 0
+
+    def read_on(inside: bool) -> bool:
+        piece = next(pieces, None)
+        if piece is None and inside:
+            raise ValueError("the archive ends within a record")
+        held.extend(piece or b"")
+        return piece is not None
+
+    while True:
+        if at > PIECE_BYTES:
+            del held[:at]
+            at = 0
+        while (start := held.find(b"WARC/", at)) < 0:
+            if not read_on(False):
+                return
+        while (end := held.find(b"\r\n\r\n", start)) < 0:
+            read_on(True)
+        lines = held[start:end].decode("utf-8", "replace").split(_LINE)[1:]
         head = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
         at = end + 4 + int(head["content-length"])
-        block, kind = data[end + 4:at], head.get("warc-type")
+        while len(held) < at:
+            read_on(True)
+        block, kind = bytes(held[end + 4:at]), head.get("warc-type")
         payload = size = digest = fields = None
         if kind in ("response", "revisit"):
             http, _, body = block.partition(b"\r\n\r\n")

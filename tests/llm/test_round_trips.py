@@ -1,6 +1,7 @@
 """Archives and token files written and read back, mixing, languages and scores on small rows."""
 
 import collections
+import gzip
 import hashlib
 import math
 import os
@@ -70,6 +71,27 @@ def test_archives(spark, tmp_path):
             assert (c.response.type, bytes(c.response.payload)) == ("response", html)
 
 
+@pytest.mark.parametrize("piece", [7, 1 << 16])
+def test_archives_of_one_or_many_members(monkeypatch, piece):
+    monkeypatch.setattr(warc, "PIECE_BYTES", piece)
+    bodies = [b"", b"x" * 5000, "é\r\n\r\nWARC/1.1\r\n\r\n".encode() * 9]
+    records = [b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <r:%d>\r\nContent-Length: %d\r\n\r\nHTTP/1.1 200 OK\r\n\r\n%s\r\n\r\n"
+               % (i, len(body) + 19, body) for i, body in enumerate(bodies)]
+    for file in (b"".join(records), gzip.compress(b"".join(records)), b"".join(map(gzip.compress, records)), b""):
+        assert [(r[0], r[6]) for r in warc.parse_records(file)] == [(f"<r:{i}>", b) for i, b in enumerate(bodies) if file]
+    with pytest.raises(ValueError):
+        list(warc.parse_records(records[1][:-100]))
+
+
+def test_large_pages_fill_fewer_records_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 50_000)
+    path = str(tmp_path / "archives")
+    df = spark.range(12).selectExpr("id page_id", "'u' url", "repeat(string(id % 10), 20000) html").coalesce(1)
+    warc.write_captures(df, path)
+    assert len(list((tmp_path / "archives").glob("part-*"))) >= 5
+    assert warc.read_captures(spark, path).count() == 12
+
+
 def test_mixture_meets_its_target(spark):
     rows = [(i, "big" if i < 800 else "mid" if i < 1000 else None, "w " * (1 + i % 3)) for i in range(1050)] + [(5000, "none", None)]
     df = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
