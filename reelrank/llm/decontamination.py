@@ -28,7 +28,7 @@ from reelrank.llm.workers import returns_memory
 
 WINDOW = 10
 LEAD = 3
-TEST_BYTES = 32 << 20  # of test text searched in one pass over the training texts
+TEST_BYTES = 16 << 20  # of test text searched in one pass over the training texts
 
 FOUND = pa.schema([("n_words", pa.int64()), ("hits", pa.list_(pa.int64())), ("items", pa.list_(pa.string())),
                    ("longest_match", pa.int64()), ("longest_at", pa.int64())])
@@ -37,7 +37,10 @@ FOUND_TYPES = ("n_words bigint, hits array<bigint>, items array<string>, longest
 
 @dataclass
 class TestSuffixes:
-    """The distinct windows of a set of test items, and where they occur."""
+    """The distinct windows of a set of test items, and where they occur.
+
+    All arrays but the hashes have 32 bits, some 40 bytes a word in total.
+    """
 
     words: np.ndarray  # hashes of all distinct items' words, then a run of zeros
     starts: np.ndarray  # of one occurrence of each window in ``words``
@@ -45,14 +48,15 @@ class TestSuffixes:
     places: np.ndarray  # all occurrences, by window
     left: np.ndarray  # words from each occurrence to the end of its item
     bounds: np.ndarray  # of each window's occurrences in ``places``
-    items: list[frozenset[str]]  # ids of the items that hold each window
+    owner: np.ndarray  # number of the text that each occurrence lies in
+    holders: list[list[str]]  # ids of the items with each text
     leads: dict[int, np.ndarray]  # sorted hashes of the windows' first words, by how many words
 
     @classmethod
     def of(cls, ids: list, texts: list, window: int) -> TestSuffixes:
         alike: dict[str, list[str]] = {}
         for item, text in zip(ids, texts):
-            alike.setdefault(text or "", []).append(str(item))
+            alike.setdefault(text or "", []).extend([] if item is None else [str(item)])
         holders = list(alike.values())
         words, at = split_words(pa.array(list(alike), pa.string()), ALNUM)
         hashes, runs = shingles(words, at, window)
@@ -64,12 +68,18 @@ class TestSuffixes:
         left = at[owner + 1] - places
         bounds = np.searchsorted(kind[order], np.arange(kind.max(initial=-1) + 2))
         first = bounds[:-1]
-        items = [frozenset(i for o in owner[a:b] for i in holders[o]) for a, b in zip(first, bounds[1:])]
         sizes = np.minimum(left[first], window)
         padded = np.concatenate((words, np.zeros(window, np.uint64)))
         leads = {int(n): np.unique(_run_hashes(padded, places[first][np.minimum(sizes, LEAD) == n], int(n)))
                  for n in np.unique(np.minimum(sizes, LEAD))}
-        return cls(padded, places[first], sizes, places, left, bounds, items, leads)
+        small = [x.astype(np.int32) for x in (places[first], sizes, places, left, bounds, owner)]
+        return cls(padded, *small, holders, leads)
+
+    def items_of(self, kinds: np.ndarray) -> list[str]:
+        """The sorted ids of all items that hold any of these windows."""
+        first, times = self.bounds[kinds], np.diff(self.bounds)[kinds]
+        at = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+        return sorted({item for text in np.unique(self.owner[at]) for item in self.holders[text]})
 
 
 def _run_hashes(words: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
@@ -162,9 +172,8 @@ def search_shard(texts: pa.Array, test: TestSuffixes, window: int) -> list[tuple
             out.append((int(n), [], [], 0, None))
             continue
         at_word = place[a:b] - bounds[i]
-        items = frozenset().union(*(test.items[k] for k in np.unique(kind[a:b])))
         best = int(np.argmax(length[a:b]))
-        out.append((int(n), _merged(at_word, at_word + test.sizes[kind[a:b]]), sorted(items),
+        out.append((int(n), _merged(at_word, at_word + test.sizes[kind[a:b]]), test.items_of(np.unique(kind[a:b])),
                     int(length[a + best]), int(at_word[best])))
     return out
 
@@ -209,6 +218,7 @@ def search_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     the ids whose windows occur, as sorted strings; longest_match, the words of the
     longest verbatim match that holds a window, and longest_at, the word that it begins
     at (the first of equals; null without one). Null and empty texts have no words.
+    An item without an id is searched for like any other, but not listed.
 
     Test items are searched in parts of about ``TEST_BYTES``, each in one pass over the
     texts, so what is broadcast stays bounded.

@@ -1,5 +1,6 @@
 """Benchmark search against a scan of all windows."""
 
+import pickle
 import random
 import re
 
@@ -62,3 +63,17 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert [tuple(r) for r in dc.search_benchmark(docs, none).collect()] == [(1, "a b c", 3, [], [], 0, None)]
     assert dc.search_benchmark(docs.limit(0), none).count() == 0
+
+
+def test_an_item_without_an_id(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "e f")], "doc_id bigint, text string")
+    test = spark.createDataFrame([(None, "b c"), (7, "c d"), (None, "x")], "item_id bigint, text string")
+    found = {r.doc_id: (r.hits, r["items"]) for r in dc.search_benchmark(docs, test, window=2).collect()}
+    assert found == {1: ([1, 4], ["7"]), 2: ([], [])}
+
+
+def test_many_test_items_stay_small():
+    rng = random.Random(1)
+    texts = [" ".join(f"w{rng.randrange(50_000)}" for _ in range(200)) for _ in range(1000)]
+    test = dc.TestSuffixes.of(list(range(1000)), texts, 10)
+    assert len(pickle.dumps(test)) < 60 * 200_000
