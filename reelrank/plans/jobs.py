@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from reelrank.operators import catalog, co_ratings, feed, ratings as rt, stats, texts, tfidf
 from reelrank.operators.als import fit_als as fit_factor_model
 from reelrank.operators.factors import best_factor_length as best_length_of
+from reelrank.operators.factors import predict as predict_pairs
 from reelrank.operators.factors import rmse_by_split as rmse_per_split
 from reelrank.operators.factors import usable_factors
+from reelrank.operators.margins import rmse_with_margin
 from reelrank.plans import collaborative, content, diverse, evaluation, stored, two_stage
 from reelrank.session import job_dir
 from reelrank.sources.tables import read_table
@@ -324,6 +326,12 @@ def rmse_by_split(spark, base_dir):
     return rmse_per_split(labelled, _factors(spark, base_dir))
 
 
+def rmse_margins(spark, base_dir):
+    labelled = rt.split_ratings(_t(spark, base_dir, "ratings"))
+    factors = _factors(spark, base_dir)
+    return rmse_with_margin(predict_pairs(labelled, factors, factors), "split")
+
+
 def best_factor_length(spark, base_dir):
     validation = rt.split_frames(_t(spark, base_dir, "ratings"))["validation"]
     return best_length_of(validation, _factors(spark, base_dir))
