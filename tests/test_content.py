@@ -41,6 +41,14 @@ def test_stop_words_are_the_engines_default(spark):
     assert list(ENGLISH_STOP_WORDS) == list(StopWordsRemover.loadDefaultStopWords("english"))
 
 
+def test_title_search_never_broadcasts_the_parts_of_all_titles(spark, movies):
+    found = match_titles(movies, requests_of(spark, [(1, "harbor", 10, None), (2, "a", 10, None)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [part" in plan
+    assert sorted((r.request_id, r.movie_id) for r in found.collect()) == [(1, 10), (1, 20)] + [
+        (2, m) for m, title, _ in CATALOG if title and "a" in title.lower()]
+
+
 def test_tokenizer_keeps_unicode_words_and_splits_on_marks(spark):
     text = "Élan vital, l'été—x 42 a_b " + unicodedata.normalize("NFD", "café")
     row = spark.createDataFrame([(text,)], "t string").select(tokenize(F.col("t")).alias("x")).first()
