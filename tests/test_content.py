@@ -49,6 +49,13 @@ def test_title_search_never_broadcasts_the_parts_of_all_titles(spark, movies):
         (2, m) for m, title, _ in CATALOG if title and "a" in title.lower()]
 
 
+def test_requests_for_the_same_text_keep_their_own_choice(spark, movies):
+    asked = requests_of(spark, [(1, "harbor", 10, None), (2, "HARBOR", 10, 2), (3, "harbor", 10, 3), (4, "", 10, 1)])
+    seeds = {r.request_id: (r.match_count, r.choice_used, r.seed_movie_id)
+             for r in resolve_seed(movies, asked).collect()}
+    assert seeds == {1: (2, 1, 10), 2: (2, 2, 20), 3: (2, 3, None)}
+
+
 def test_tokenizer_keeps_unicode_words_and_splits_on_marks(spark):
     text = "Élan vital, l'été—x 42 a_b " + unicodedata.normalize("NFD", "café")
     row = spark.createDataFrame([(text,)], "t string").select(tokenize(F.col("t")).alias("x")).first()
