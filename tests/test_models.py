@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from reelrank.operators.als import fit_als
@@ -45,6 +46,13 @@ def check_blocked_top_k(spark):
         assert [(i, s) for _, i, s in sorted(got[qid])] == want[qid]
 
 
+def test_each_iteration_may_delete_its_shuffle_files(spark, monkeypatch):
+    intervals, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda self, rows: intervals.append(self.getCheckpointInterval()) or fit(self, rows))
+    fit_als(spark.createDataFrame([(1, 1, 5.0), (2, 1, 3.0)], "user_id bigint, movie_id bigint, rating double"), rank=2)
+    assert intervals == [1]
+
+
 def test_fold_in_solves_the_ridge_system(spark):
     rng = np.random.default_rng(3)
     vecs = {i: rng.normal(size=8) for i in range(20)}
