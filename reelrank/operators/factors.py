@@ -18,6 +18,7 @@ from reelrank.functions.vectors import dot, norm, prefix, usable_vector
 from reelrank.operators.retrieval import top_k_by_dot
 
 STORED_DIMS = 64
+GRAMS_AT_ONCE = 1000  # Gram matrices that a task holds before it passes them on
 
 
 def usable_factors(embeddings: DataFrame, dims: int = STORED_DIMS) -> DataFrame:
@@ -112,9 +113,18 @@ _GRAM_OUT = T.StructType([
 ])
 
 
+def _sums(acc: dict[int, list]) -> pd.DataFrame:
+    return pd.DataFrame({"request_id": list(acc), "n": [v[0] for v in acc.values()],
+                         "gram": [v[1].ravel() for v in acc.values()],
+                         "total": [v[2] for v in acc.values()]})
+
+
 def _partial_grams(batches):
     acc: dict[int, list] = {}
     for pdf in batches:
+        if len(acc) >= GRAMS_AT_ONCE:
+            yield _sums(acc)
+            acc = {}
         for rid, grp in pdf.groupby("request_id"):
             y = np.stack(grp["vec"].to_numpy()).astype(np.float64)
             cur = acc.get(int(rid))
@@ -125,24 +135,21 @@ def _partial_grams(batches):
                 cur[1] += y.T @ y
                 cur[2] += y.sum(axis=0)
     if acc:
-        yield pd.DataFrame({"request_id": list(acc), "n": [v[0] for v in acc.values()],
-                            "gram": [v[1].ravel().tolist() for v in acc.values()],
-                            "total": [v[2].tolist() for v in acc.values()]})
+        yield _sums(acc)
 
 
 def fold_in_users(matches: DataFrame, item_factors: DataFrame, reg: float = 0.05,
                   rating: float = 5.0) -> DataFrame:
     """A new user's factors from the movies they rate ``rating``, model unchanged.
 
-    Solves (Y'Y + reg·n·I) x = Y'r per request. Y'Y and Y'r are sums, so
-    each task first folds its rows into one partial Gram matrix per request;
-    the shuffle then carries at most one partial per task and request (a
-    request matching a third of the catalog is combined map-side), and the
-    d × d solve runs once per request.
+    Solves (Y'Y + reg·n·I) x = Y'r per request. Y'Y and Y'r are sums, so a
+    request's vectors stream through one task that adds them up (a request
+    matching a third of the catalog is never gathered), and the d × d solve
+    runs once per request.
     """
     y = (matches.select("request_id", "movie_id")
          .join(item_factors.select(F.col("id").alias("movie_id"), "vec"), "movie_id")
-         .select("request_id", "vec"))
+         .select("request_id", "vec").repartition("request_id"))
     partials = y.mapInPandas(_partial_grams, _GRAM_OUT)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.catalog import DEFAULT_K, match_titles
+from reelrank.operators.catalog import DEFAULT_K, first_with_same_text, match_titles
 from reelrank.operators.factors import (fold_in_users, predict, recommend_from_vectors,
                                         similar_by_cosine)
 from reelrank.operators.ratings import split_ratings, usable_ratings
@@ -42,23 +42,32 @@ def similar_movies_by_factors(movies: DataFrame, factors: DataFrame, k: int = 10
 
 def fold_in_user_factors(movies: DataFrame, requests: DataFrame, factors: DataFrame,
                          reg: float = 0.05) -> DataFrame:
-    return fold_in_users(match_titles(movies, requests), factors, reg)
+    """A new user's factors per request; requests for the same text have the same seeds and are solved once."""
+    firsts = first_with_same_text(requests)
+    distinct = requests.join(firsts.select(F.col("first_id").alias("request_id")).distinct(), "request_id", "left_semi")
+    solved = fold_in_users(match_titles(movies, distinct), factors, reg)
+    return (firsts.join(solved.withColumnRenamed("request_id", "first_id"), "first_id")
+            .select("request_id", "n_seeds", "factors"))
 
 
 def recommend_with_fold_in(movies: DataFrame, requests: DataFrame, factors: DataFrame,
                            reg: float = 0.05, default_k: int = DEFAULT_K) -> DataFrame:
     """Top-k movies for each request's folded-in user vector, matches excluded."""
-    matches = match_titles(movies, requests).select("request_id", "movie_id")
-    x = fold_in_users(matches, factors, reg)
     k = F.coalesce(F.col("k"), F.lit(default_k))
-    queries = (requests.where(k >= 1).select("request_id", k.alias("k"))
-               .join(x, "request_id")
-               .select(F.col("request_id").alias("qid"), F.col("factors").alias("vec"), "k"))
+    # requests for the same text get the same list: rank it once, as far as any of them asks
+    asks = requests.where(k >= 1).select("request_id", "query", k.alias("k"))
+    asks = asks.join(first_with_same_text(asks), "request_id").select("request_id", "first_id", "query", "k").checkpoint()
+    longest = asks.groupBy("first_id").agg(F.max("k").alias("k"), F.min_by("query", "request_id").alias("query"))
+    matches = match_titles(movies, longest.withColumnRenamed("first_id", "request_id")).select("request_id", "movie_id")
+    x = fold_in_users(matches, factors, reg)
+    queries = (longest.join(x.withColumnRenamed("request_id", "first_id"), "first_id")
+               .select(F.col("first_id").alias("qid"), F.col("factors").alias("vec"), "k"))
     items = factors.join(movies.select(F.col("movie_id").alias("id")), "id", "left_semi")
     exclude = matches.select(F.col("request_id").alias("qid"), F.col("movie_id").alias("item_id"))
     ranked = recommend_from_vectors(queries, items, exclude)
-    return (ranked.select(F.col("qid").alias("request_id"), "position",
-                          F.col("item_id").alias("movie_id"), "score")
+    return (asks.select("request_id", "k", F.col("first_id").alias("qid")).join(ranked, "qid")
+            .where(F.col("position") <= F.col("k"))
+            .select("request_id", "position", F.col("item_id").alias("movie_id"), "score")
             .join(movies.select("movie_id", "title"), "movie_id", "left")
             .select("request_id", "position", "movie_id", "title", "score"))
 
