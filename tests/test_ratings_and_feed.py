@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+import reelrank.operators.ratings as ratings_module
 from reelrank.operators import feed, ratings as rt, stats
 from reelrank.operators.catalog import movie_release_years
 from reelrank.operators.feed import check_lines
@@ -184,3 +185,12 @@ def test_feed_fields_follow_the_quoting_rules(spark):
 def test_release_year_of_a_title_with_a_line_break(spark):
     df = spark.createDataFrame([(1, "Two\nLines (1999) ")], "movie_id bigint, title string")
     assert [tuple(r) for r in movie_release_years(df).collect()] == [(1, "Two\nLines", 1999)]
+
+
+def test_tasks_grow_with_the_ratings_and_not_their_size(spark, monkeypatch):
+    monkeypatch.setattr(ratings_module, "ROWS_PER_TASK", 10)
+    rows = spark.range(95).selectExpr("id user_id", "id % 5 movie_id", "4.0D rating", "timestamp'2024-01-01' rated_at",
+                                      "timestamp'2024-01-02' loaded_at")
+    clean = ratings_module.clean_ratings(rows, spark.range(5).selectExpr("id movie_id"))
+    assert clean.rdd.getNumPartitions() == 10
+    assert clean.count() == 95
