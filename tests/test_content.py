@@ -8,6 +8,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import ENGLISH_STOP_WORDS, normal_form, terms, tokenize
+from reelrank.operators import retrieval
 from reelrank.operators.catalog import (answerable_requests, item_features, match_titles,
                                         resolve_seed, validate_requests)
 from reelrank.operators.tfidf import build_weights, inverse_doc_freq, term_counts
@@ -49,6 +50,19 @@ def test_title_search_never_broadcasts_the_parts_of_all_titles(spark, movies):
         (2, m) for m, title, _ in CATALOG if title and "a" in title.lower()]
 
 
+def test_seeds_find_their_nearest_documents_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "SEED_BLOCK", 2)
+    monkeypatch.setattr(retrieval, "DOCUMENT_BLOCK", 3)
+    vectors = {n: {"a": 0.6, "bcd"[n % 3]: 0.8} for n in range(12)}
+    weights = spark.createDataFrame([(n, t, w) for n, v in vectors.items() for t, w in v.items()],
+                                    "movie_id bigint, term string, weight double")
+    answers = rank_against_seeds(weights.select("movie_id").distinct(), weights, spark.createDataFrame(
+        [(n, n, 5) for n in range(5)], "request_id bigint, seed_movie_id bigint, k int")).collect()
+    for seed in range(5):
+        order = sorted((n for n in vectors if n != seed), key=lambda n: (n % 3 != seed % 3, n))[:5]
+        assert [r.movie_id for r in sorted(answers, key=lambda r: r.position) if r.request_id == seed] == order
+
+
 def test_requests_for_the_same_text_keep_their_own_choice(spark, movies):
     asked = requests_of(spark, [(1, "harbor", 10, None), (2, "HARBOR", 10, 2), (3, "harbor", 10, 3), (4, "", 10, 1)])
     seeds = {r.request_id: (r.match_count, r.choice_used, r.seed_movie_id)
