@@ -5,7 +5,8 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from reelrank.operators.als import fit_als
+from reelrank.operators import retrieval
+from reelrank.operators.als import fit_als, fits_at_once
 from reelrank.operators.factors import fold_in_users, usable_factors
 from reelrank.operators.ratings import split_frames
 from reelrank.operators.retrieval import top_k_by_dot
@@ -53,6 +54,10 @@ def test_each_iteration_may_delete_its_shuffle_files(spark, monkeypatch):
     assert intervals == [1]
 
 
+def test_large_models_are_fit_one_at_a_time():
+    assert [fits_at_once(rows, 4) for rows in (0, 1000, 900_000, 30_000_000)] == [4, 4, 2, 1]
+
+
 def test_fold_in_solves_the_ridge_system(spark):
     rng = np.random.default_rng(3)
     vecs = {i: rng.normal(size=8) for i in range(20)}
