@@ -1,6 +1,7 @@
 """Factor models: exact retrieval, fold-in, ALS properties on planted ratings."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
@@ -47,6 +48,29 @@ def check_blocked_top_k(spark):
         assert [(i, s) for _, i, s in sorted(got[qid])] == want[qid]
 
 
+def test_cell_finds_the_best_items_in_many_steps(monkeypatch):
+    monkeypatch.setattr(retrieval, "SCORED_AT_ONCE", (4, 8))
+    rng = np.random.default_rng(5)
+    q = {i: rng.integers(-2, 3, size=3).astype(float) for i in range(15)}
+    items = {i * 3: rng.integers(-2, 3, size=3) * rng.choice([0.1, 1.0, 4.0]) for i in range(70)}
+    k = {i: (0, 2, 5, 30, 100)[i % 5] for i in q}
+    excl = [(a, b) for a in q for b in items if rng.random() < 0.3]
+    queries = pd.DataFrame({"ids": [list(q)] + [None] * len(excl), "flat": [np.concatenate(list(q.values()))] + [None] * len(excl),
+                            "ks": [list(k.values())] + [None] * len(excl), "qid": [None] + [a for a, _ in excl],
+                            "excl_item": [None] + [b for _, b in excl]})
+    packed = pd.DataFrame({"ids": [list(items)], "flat": [np.concatenate(list(items.values()))]})
+    found = retrieval._cell_top_k(queries, packed)
+    for a in q:
+        mine = found[found["qid"] == a].sort_values(["score", "item_id"], ascending=[False, True])
+        assert list(zip(mine["item_id"], mine["score"])) == brute_top_k({a: q[a]}, items, set(excl), k[a])[a]
+
+
+def test_tables_are_copied_to_few_blocks():
+    users, movies = 6_000_000, 500_000
+    query_blocks, item_blocks = retrieval.block_counts(users, movies, cores=12)
+    assert item_blocks * users + query_blocks * movies < 10 * (users + movies)
+
+
 def test_each_iteration_may_delete_its_shuffle_files(spark, monkeypatch):
     intervals, fit = [], ALS.fit
     monkeypatch.setattr(ALS, "fit", lambda self, rows: intervals.append(self.getCheckpointInterval()) or fit(self, rows))
