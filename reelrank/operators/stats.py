@@ -203,8 +203,19 @@ def approx_distinct_raters_per_genre(clean: DataFrame, genres: DataFrame,
             .agg(F.approx_count_distinct("user_id", rsd).alias("raters_estimate")))
 
 
-def approx_rating_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median and 90th percentile per movie from mergeable quantile sketches."""
-    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
-    return (clean.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"), q.alias("q"))
-            .select("movie_id", "ratings", F.col("q")[0].alias("median"), F.col("q")[1].alias("p90")))
+def approx_rating_quantiles(clean: DataFrame) -> DataFrame:
+    """Median and 90th percentile per movie: the lowest ratings that half and nine tenths of its ratings don't exceed.
+
+    Ratings are first counted per movie and value. The counts merge like quantile sketches, but take a few
+    bytes where a sketch takes kilobytes, and leave no rank error.
+    """
+    counts = clean.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("rows"))
+    of_movie = Window.partitionBy("movie_id").orderBy("rating")  # a row for each value that the movie was given
+    ranked = counts.select(
+        "movie_id", "rating",
+        F.sum("rows").over(of_movie.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("rank"),
+        F.sum("rows").over(of_movie.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("ratings"))
+    return (ranked.groupBy("movie_id", "ratings")
+            .agg(F.min(F.when(F.col("rank") * 2 >= F.col("ratings"), F.col("rating"))).alias("median"),
+                 F.min(F.when(F.col("rank") * 10 >= F.col("ratings") * 9, F.col("rating"))).alias("p90"))
+            .select("movie_id", "ratings", "median", "p90"))

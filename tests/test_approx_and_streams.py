@@ -60,6 +60,14 @@ def test_rating_quantiles_within_rank_error(spark):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
+def test_rating_quantiles_keep_no_sketches(spark):
+    """A sketch for each movie in each task is what fills memory on large tables."""
+    clean = spark.createDataFrame([(1, r) for r in (0.5, 1.0, 1.0, 5.0)] + [(2, 3.0)], "movie_id bigint, rating double")
+    found = stats.approx_rating_quantiles(clean)
+    assert sorted(map(tuple, found.collect())) == [(1, 4, 1.0, 5.0), (2, 1, 3.0, 3.0)]
+    assert "percentile" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _land(spark, rows, schema_name, parts):
     folder = f"{shared_dir(spark)}/test-landing-{uuid.uuid4().hex}"
     for n, chunk in enumerate(parts):
