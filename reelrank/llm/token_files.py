@@ -39,7 +39,7 @@ BLOCK_IDS = 4096
 ROW_IDS = 1 << 21  # ids of a file row, or one document if that is longer
 SLOTS = 4096  # of a block's table of order-2 predictions, and of that of order 1
 SHARE_SIZE = 1 << 18  # of one part of the split between the predictions, in the coder's units
-TEXT_AT_ONCE = 1 << 20  # bytes of text that are tokenized together
+TEXT_AT_ONCE = 1 << 18  # bytes of text that are tokenized together
 SHARE_BITS = 6  # of the split between the three predictions
 FILE_SCHEMA = ("part int, row int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, payload binary")
 
@@ -145,8 +145,10 @@ def encode_row(ids: np.ndarray) -> bytes:
     for k in range(3):  # what is left in low
         digits[BLOCK_IDS + k], given[BLOCK_IDS + k] = low >> np.uint64(32), True
         low = (low & np.uint64(0xFFFFFFFF)) << np.uint64(24)
+    del places, news, model, known  # as large as the digits
     lengths = given.sum(axis=0)
-    flat = digits.T[given.T].astype(np.int64)
+    flat = digits.T[given.T].astype(np.int32)
+    del digits, given
     while (over := np.flatnonzero(flat >> 24)).size:  # carries go to the digit before
         flat[over] &= 0xFFFFFF
         flat[over - 1] += 1
@@ -295,10 +297,9 @@ def _read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, lengths = decode_row(row["payload"]).astype("<u4"), np.array(row["lengths"])
             offsets = np.cumsum(lengths) - lengths
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row["part"]] * len(lengths), pa.int32()), pa.array([row["row"]] * len(lengths), pa.int32()),
-                 pa.array(row["doc_ids"], pa.int64()), pa.array(offsets),
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(row["before"] + offsets, pa.int64()),
                  pa.array([ids[a:a + n].tobytes() for a, n in zip(offsets, lengths)], pa.binary())],
-                names=["part", "row", "doc_id", "offset", "ids"])
+                names=["doc_id", "start", "ids"])
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -309,8 +310,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     order = Window.orderBy("part", "row")  # a row for each two million ids
     starts = files.select("part", "row", (F.sum("n_ids").over(order) - F.col("n_ids")).alias("before"))
-    return (files.mapInArrow(returns_memory(_read_task), "part int, row int, doc_id bigint, offset bigint, ids binary")
-            .join(starts, ["part", "row"]).select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "ids"))
+    # join the few rows before they are decoded, so that no ids are shuffled
+    return (files.join(F.broadcast(starts), ["part", "row"])
+            .mapInArrow(returns_memory(_read_task), "doc_id bigint, start bigint, ids binary"))
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

@@ -52,6 +52,22 @@ def test_token_files(spark, docs, monkeypatch):
     assert token_files.tokenized(docs.limit(0)).count() == 0
 
 
+def test_decoded_ids_are_not_shuffled(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_files, "ROW_IDS", 3)
+    texts = spark.createDataFrame([(n, "some words " * n) for n in range(6)], "doc_id bigint, text string")
+    token_files.write_token_files(texts, str(tmp_path / "ids"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        read = token_files.read_token_files(spark, str(tmp_path / "ids"))
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(read.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
+    assert [row.start for row in rows] == [sum(len(row.ids) // 4 for row in rows[:n]) for n in range(6)]
+
+
 def test_archives(spark, tmp_path):
     long = "<p>é WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n</p>" * 40
     rows = [(1, "http://a/ b", long), (4, None, long), (3, "http://c", long), (7, "http://d", "x" * 999), (8, "http://e", "x" * 999),
