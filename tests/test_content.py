@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import ENGLISH_STOP_WORDS, normal_form, terms, tokenize
 from reelrank.operators import retrieval
-from reelrank.operators.catalog import (answerable_requests, item_features, match_titles,
-                                        resolve_seed, validate_requests)
+from reelrank.operators.catalog import (answerable_requests, in_catalog, item_features, match_titles,
+                                        resolve_seed, validate_requests, with_titles)
+from reelrank.operators.retrieval import nearest_sharing_terms
 from reelrank.operators.tfidf import build_weights, inverse_doc_freq, term_counts
 from reelrank.plans.content import (approx_similar_movies, rank_against_seeds, recommend_similar,
                                    similar_movies_all)
+from reelrank.sources.tables import read_table
 
 # A small catalog with duplicated features, a repeated genre, quoting, accents,
 # regex characters, a null title and the literal title NA.
@@ -158,6 +160,31 @@ def test_approx_similar_finds_every_pair_above_threshold(spark, movies):
     assert approx == exact
 
 
+def test_movies_that_share_a_rare_term_meet_in_small_cells(spark):
+    movies = spark.createDataFrame([(n, f"common w{n % 3} v{n % 4}", None) for n in range(24)], "movie_id long, title string, genres string")
+    weights = build_weights(item_features(movies))
+    got = {(r.movie_id, r.neighbor_id): r.score
+           for r in nearest_sharing_terms(weights, weights.where("term != 'common'"), 30, 0.6, block=3).collect()}
+    vectors = {}
+    for r in weights.collect():
+        vectors.setdefault(r.movie_id, {})[r.term] = r.weight
+    want = {}
+    for a, x in vectors.items():
+        for b, y in vectors.items():
+            score = sum(w * y.get(term, 0.0) for term, w in x.items())
+            if a != b and x.keys() & y.keys() - {"common"} and score >= 0.6:
+                want[a, b] = pytest.approx(score, abs=1e-6)
+    assert want and got == want
+
+
+def test_no_table_of_the_catalog_is_broadcast(spark, tiny):
+    movies = read_table(spark, tiny, "movies")
+    answers = spark.createDataFrame([(1, 1, 10, 0.5)], "request_id long, position int, movie_id long, score double")
+    factors = spark.createDataFrame([(10, [1.0])], "id long, vec array<float>")
+    for result in (approx_similar_movies(movies), with_titles(answers, movies), in_catalog(factors, movies)):
+        assert "BroadcastExchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_csv_reader_keeps_quotes_and_na(spark, tmp_path):
     from reelrank.sources.tables import scan_csv
     path = tmp_path / "movies.csv"
