@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.catalog import DEFAULT_K, first_with_same_text, match_titles
+from reelrank.operators.catalog import DEFAULT_K, first_with_same_text, in_catalog, match_titles, with_titles
 from reelrank.operators.factors import (fold_in_users, predict, recommend_from_vectors,
                                         similar_by_cosine)
 from reelrank.operators.ratings import split_ratings, usable_ratings
@@ -23,7 +23,7 @@ def recommend_for_users_stored(ratings: DataFrame, movies: DataFrame, factors: D
     """Top-k catalog movies per known user, excluding every movie they rated."""
     users = (ratings.select(F.col("user_id").alias("id")).distinct()
              .join(factors, "id").select(F.col("id").alias("qid"), "vec"))
-    items = factors.join(movies.select(F.col("movie_id").alias("id")), "id", "left_semi")
+    items = in_catalog(factors, movies)
     # most rated pairs have a side without factors and exclude nothing
     seen = (ratings.select(F.col("user_id").alias("qid"), F.col("movie_id").alias("item_id"))
             .join(users.select("qid"), "qid", "left_semi")
@@ -34,7 +34,7 @@ def recommend_for_users_stored(ratings: DataFrame, movies: DataFrame, factors: D
 
 
 def similar_movies_by_factors(movies: DataFrame, factors: DataFrame, k: int = 10) -> DataFrame:
-    items = factors.join(movies.select(F.col("movie_id").alias("id")), "id", "left_semi")
+    items = in_catalog(factors, movies)
     return similar_by_cosine(items, k).select(
         F.col("qid").alias("movie_id"), "position", F.col("item_id").alias("neighbor_id"),
         F.col("score").alias("cosine"))
@@ -62,21 +62,20 @@ def recommend_with_fold_in(movies: DataFrame, requests: DataFrame, factors: Data
     x = fold_in_users(matches, factors, reg)
     queries = (longest.join(x.withColumnRenamed("request_id", "first_id"), "first_id")
                .select(F.col("first_id").alias("qid"), F.col("factors").alias("vec"), "k"))
-    items = factors.join(movies.select(F.col("movie_id").alias("id")), "id", "left_semi")
+    items = in_catalog(factors, movies)
     exclude = matches.select(F.col("request_id").alias("qid"), F.col("movie_id").alias("item_id"))
     ranked = recommend_from_vectors(queries, items, exclude)
-    return (asks.select("request_id", "k", F.col("first_id").alias("qid")).join(ranked, "qid")
-            .where(F.col("position") <= F.col("k"))
-            .select("request_id", "position", F.col("item_id").alias("movie_id"), "score")
-            .join(movies.select("movie_id", "title"), "movie_id", "left")
-            .select("request_id", "position", "movie_id", "title", "score"))
+    answers = (asks.select("request_id", "k", F.col("first_id").alias("qid")).join(ranked, "qid")
+               .where(F.col("position") <= F.col("k"))
+               .select("request_id", "position", F.col("item_id").alias("movie_id"), "score"))
+    return with_titles(answers, movies)
 
 
 def ranking_metrics(ratings: DataFrame, movies: DataFrame, factors: DataFrame,
                     k: int = 10, relevant_rating: float = RELEVANT_RATING) -> DataFrame:
     """Precision, recall and NDCG at k per user on the test split."""
     labelled = split_ratings(ratings)
-    ranked_set = factors.join(movies.select(F.col("movie_id").alias("id")), "id", "left_semi")
+    ranked_set = in_catalog(factors, movies)
     relevant = (labelled.where((F.col("split") == "test") & (F.col("rating") >= relevant_rating))
                 .select("user_id", "movie_id").distinct()
                 .join(ranked_set.select(F.col("id").alias("movie_id")), "movie_id", "left_semi"))
